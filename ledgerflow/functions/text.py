@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's UDF code with the task instead of importing it on the
 # executors, so Python workers need nothing installed beyond pandas.
@@ -49,12 +50,12 @@ def _name_key_one(value: str) -> str:
     return unicodedata.normalize("NFC", value.strip()).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc_udf(values: pd.Series) -> pd.Series:
     return values.map(_nfc_one, na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _name_key_udf(values: pd.Series) -> pd.Series:
     return values.map(_name_key_one, na_action="ignore")
 

@@ -26,7 +26,6 @@ CSV_EXACT = {
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",

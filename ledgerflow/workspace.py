@@ -8,6 +8,7 @@ runs never collide and nothing needs deleting.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for durable intermediate data.
 
-    Read from ``spark.checkpoint.dir``; a missing setting is an error, since a
-    machine-local folder would be lost with its executor.
+    Read from ``spark.checkpoint.dir``.  On a cluster a missing setting is an
+    error, since a machine-local folder would be lost with its executor; a
+    ``local`` session without the setting gets a fresh local folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        # A single-machine session has no shared storage to lose: take a fresh local folder.
+        base = tempfile.mkdtemp(prefix="ledgerflow-")
+        spark.sparkContext.setCheckpointDir(base)
+        spark.conf.set("spark.checkpoint.dir", base)
     return base.rstrip("/")
 
 
