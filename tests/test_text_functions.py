@@ -43,8 +43,8 @@ def test_iso_dates_only(spark):
 
 
 def test_name_key(spark):
-    # "Café" is the decomposed spelling of "Café".
-    got = one_col(spark, [" Lamp ", "LAMP", "Café", "Café", None], normalized_name)
+    # "Cafe\u0301" is the decomposed spelling of "Café".
+    got = one_col(spark, [" Lamp ", "LAMP", "Cafe\u0301", "Café", None], normalized_name)
     assert got == ["lamp", "lamp", "café", "café", None]
 
 
@@ -55,7 +55,7 @@ def test_cleanse_rules(spark):
         (1, 3, "12", "Mug", None, "2023-02-30", "5", "1", "1", None, None, None, None),
         (1, 4, "13", "Mug", "", "2023-02-01", "1,000", "1", "1", None, None, None, None),
         (1, 5, "x1", "Mug", "null", "bad", "bad", "bad", "bad", None, None, None, None),
-        (1, 6, "14", "Café", "NULL", None, None, "2147483648", None, None, None, None, "<NA>"),
+        (1, 6, "14", "Cafe\u0301", "NULL", None, None, "2147483648", None, None, None, None, "<NA>"),
     ]
     out = {r["line_no"]: r for r in cleanse_text(spark.createDataFrame(rows, cols)).collect()}
     ok = out[2]
