@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.numeric import decimal_text, digits_bigint, integer_text
 from ledgerflow.functions.temporal import iso_text_to_date
 from ledgerflow.functions.text import CLEANSE_NA_TOKENS, blank_to_null, nfc
+from ledgerflow.operators.parallelism import spread
 from ledgerflow.sinks.writers import write_table
 
 TEXT_FIELDS = ("Product", "Category", "Color", "Manufacturer", "Country")
@@ -72,7 +73,7 @@ def cleanse_with_quarantine(
     holds the quarantined rows with their raw text (``raw_*`` columns) and
     reason.  One scan of the input and one write job.
     """
-    write_table(_with_raw(df, keys), destination, "parquet", partition_by=["status"])
+    write_table(_with_raw(spread(df), keys), destination, "parquet", partition_by=["status"])
     return destination
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.numeric import decimal_text, digits_bigint
 from ledgerflow.functions.temporal import iso_text_to_date, iso_text_to_timestamp
 from ledgerflow.operators.cleanse import SALES_FIELDS, cleanse_text, cleanse_with_quarantine, read_cleansed
+from ledgerflow.operators.parallelism import spread
 from ledgerflow.operators.versions import greatest_by, merge_latest
 from ledgerflow.reports.sales import latest_records
 from ledgerflow.sources.json_bodies import records as json_records
@@ -193,7 +194,7 @@ def mixed_format_union_load(spark: SparkSession, data_dir: str) -> DataFrame:
     df = mixed_format_union(
         load(spark, data_dir, "revenue_records"), text_rows(spark, data_dir), load(spark, data_dir, "json_docs")
     )
-    df.write.mode("overwrite").parquet(out)
+    spread(df).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -108,6 +108,8 @@ def convert_format(
     """
     from ledgerflow.sources.readers import read_table
 
+    from ledgerflow.operators.parallelism import spread
+
     df = read_table(spark, source, source_format)
-    write_table(df, destination, output_format, single_file=single_file)
+    write_table(df if single_file else spread(df), destination, output_format, single_file=single_file)
     return read_written(spark, destination, output_format, df.schema)

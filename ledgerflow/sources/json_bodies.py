@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.numeric import decimal_text
+from ledgerflow.operators.parallelism import spread
 
 LAYOUTS = ("empty", "array", "columns", "object", "lines", "invalid")
 
@@ -63,6 +64,42 @@ def _non_blank_lines(body: Column) -> Column:
     return F.filter(lines, lambda s: ~s.rlike(r"^\s*$"))
 
 
+def _parsed(df: DataFrame, body: str, keep: tuple[str, ...] | None) -> DataFrame:
+    """Parse every document once and keep the views later steps need as columns.
+
+    Each expensive value (the parsed document, its array and object views, the
+    inner member maps) is computed in its own projection and referenced by
+    name afterwards, so Catalyst does not inline and re-evaluate it per use.
+    """
+    keep_cols = list(df.columns) if keep is None else list(keep)
+    b = F.col(body)
+    p1 = spread(df).select(*keep_cols, b.alias("_b"), parse_whole(b).alias("_whole"))
+    p2 = p1.select(
+        *keep_cols, "_b",
+        as_array(F.col("_whole")).alias("_arr"),
+        as_object(F.col("_whole")).alias("_obj"),
+    )
+    p3 = p2.select(
+        *keep_cols, "_b", "_arr", "_obj",
+        F.transform_values("_obj", lambda k, v: as_object(v)).alias("_members"),
+        _non_blank_lines(F.col("_b")).alias("_lines"),
+    )
+    members = F.col("_members")
+    is_columns = (F.size(members) >= 1) & F.forall(F.map_values(members), lambda m: m.isNotNull())
+    lines = F.col("_lines")
+    lines_ok = (F.size(lines) >= 2) & F.forall(lines, lambda s: as_object(parse_whole(s)).isNotNull())
+    layout = (
+        F.when(F.col("_b").isNull() | F.col("_b").rlike(r"^\s*$"), "empty")
+        .when(F.col("_arr").isNotNull(), "array")
+        .when(F.col("_obj").isNotNull() & is_columns, "columns")
+        .when(F.col("_obj").isNotNull(), "object")
+        .when(lines_ok, "lines")
+        .otherwise("invalid")
+    )
+    names = F.array_distinct(F.flatten(F.transform(F.map_values(members), F.map_keys)))
+    return p3.select(*keep_cols, "_arr", "_obj", "_members", "_lines", layout.alias("layout"), names.alias("_names"))
+
+
 def with_layout(df: DataFrame, body: str = "body") -> DataFrame:
     """Append ``layout`` and ``record_count`` for each document in ``body``.
 
@@ -73,43 +110,21 @@ def with_layout(df: DataFrame, body: str = "body") -> DataFrame:
     count is the array length, 1 for an object, the non-blank line count, or
     the number of distinct inner member names of the column layout.
     """
-    b = F.col(body)
-    whole = parse_whole(b)
-    arr = as_array(whole)
-    obj = as_object(whole)
-    member_maps = F.transform(F.map_values(obj), as_object)
-    is_columns = (F.size(obj) >= 1) & F.forall(member_maps, lambda m: m.isNotNull())
-    lines = _non_blank_lines(b)
-    lines_ok = (F.size(lines) >= 2) & F.forall(
-        lines, lambda s: as_object(parse_whole(s)).isNotNull()
-    )
-    inner_names = F.array_distinct(F.flatten(F.transform(member_maps, F.map_keys)))
-    layout = (
-        F.when(b.isNull() | b.rlike(r"^\s*$"), "empty")
-        .when(arr.isNotNull(), "array")
-        .when(obj.isNotNull() & is_columns, "columns")
-        .when(obj.isNotNull(), "object")
-        .when(lines_ok, "lines")
-        .otherwise("invalid")
-    )
-    out = df.withColumn("layout", layout)
+    laid = _parsed(df, body, None)
+    lay = F.col("layout")
     count = (
-        F.when(F.col("layout") == "array", F.size(arr))
-        .when(F.col("layout") == "object", F.lit(1))
-        .when(F.col("layout") == "lines", F.size(lines))
-        .when(F.col("layout") == "columns", F.size(inner_names))
+        F.when(lay == "array", F.size("_arr"))
+        .when(lay == "object", F.lit(1))
+        .when(lay == "lines", F.size("_lines"))
+        .when(lay == "columns", F.size("_names"))
         .otherwise(F.lit(0))
     )
-    return out.withColumn("record_count", count.cast("bigint"))
+    return laid.select(*df.columns, "layout", count.cast("bigint").alias("record_count"))
 
 
-def _record_maps(b: Column, layout: Column) -> Column:
-    """Per document, an array of (label, record map) structs, by layout."""
-    whole = parse_whole(b)
-    arr = as_array(whole)
-    obj = as_object(whole)
-    member_maps = F.transform(F.map_values(obj), as_object)
-    lines = _non_blank_lines(b)
+def _record_maps() -> Column:
+    """Per parsed document, an array of (label, record map) structs, by layout."""
+    lay = F.col("layout")
 
     def labelled(items: Column, to_map) -> Column:
         idx = F.sequence(F.lit(0), F.size(items) - 1)
@@ -123,29 +138,22 @@ def _record_maps(b: Column, layout: Column) -> Column:
             lambda s: s["rec"].isNotNull(),
         )
 
-    from_array = labelled(arr, as_object)
-    from_lines = labelled(lines, lambda s: as_object(parse_whole(s)))
-    from_object = F.array(F.struct(F.lit("0").alias("label"), obj.alias("rec")))
-    names = F.array_distinct(F.flatten(F.transform(member_maps, F.map_keys)))
-    columns = F.map_keys(obj)
+    members = F.col("_members")
+    columns = F.map_keys(members)
+    inner = F.map_values(members)
     from_columns = F.transform(
-        names,
+        F.col("_names"),
         lambda name: F.struct(
             name.alias("label"),
-            F.map_from_arrays(
-                columns,
-                F.transform(
-                    columns, lambda c: F.try_element_at(as_object(obj[c]), name)
-                ),
-            ).alias("rec"),
+            F.map_from_arrays(columns, F.transform(inner, lambda m: F.try_element_at(m, name))).alias("rec"),
         ),
     )
     empty = F.array().cast("array<struct<label:string,rec:map<string,variant>>>")
     return (
-        F.when(layout == "array", from_array)
-        .when(layout == "object", from_object)
-        .when(layout == "lines", from_lines)
-        .when(layout == "columns", from_columns)
+        F.when(lay == "array", labelled(F.col("_arr"), as_object))
+        .when(lay == "object", F.array(F.struct(F.lit("0").alias("label"), F.col("_obj").alias("rec"))))
+        .when(lay == "lines", labelled(F.col("_lines"), lambda s: as_object(parse_whole(s))))
+        .when(lay == "columns", from_columns)
         .otherwise(empty)
     )
 
@@ -174,11 +182,7 @@ def records(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("doc_id"
     layout.  Empty and invalid documents give no rows; count them with
     :func:`with_layout`.
     """
-    laid = with_layout(df, body)
-    exploded = laid.select(
-        *keep,
-        F.inline(_record_maps(F.col(body), F.col("layout"))),
-    )
+    exploded = _parsed(df, body, keep).select(*keep, F.inline(_record_maps()))
     rec = F.col("rec")
     return exploded.select(
         *keep,
