@@ -1,10 +1,12 @@
 """Shares of group totals: attach a group's total to its rows, and row percentages.
 
 Totals are aggregated (partial then final, so a hot key is pre-summed before
-the shuffle) and joined back to the rows.  The totals side has one row per key;
-adaptive execution broadcasts it when it is small at run time, and otherwise
-runs a sort-merge join with skew splitting.  A window ``sum() over (partition
-by key)`` would instead shuffle every row and put a hot key's rows in one task.
+the shuffle) and joined back to the rows.  The totals side has one row per
+key.  When its measured size is under a limit it is broadcast, so the large
+side is never shuffled and a hot key costs nothing extra; above the limit the
+join is left to the planner (sort-merge, with adaptive skew splitting).  A
+window ``sum() over (partition by key)`` would instead shuffle every row and
+put a hot key's rows in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +16,28 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.numeric import percent_of
 
+# Largest totals table that is broadcast to every task, in estimated bytes.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame, key: str, per_row: int = 48) -> int:
+    """Rough in-memory size of a one-row-per-key table: key text plus a fixed per-row overhead.
+
+    Runs one small aggregate over ``df`` (whose own input is pruned to the key
+    and measure columns).
+    """
+    row = df.agg(
+        F.count("*").alias("n"), F.coalesce(F.sum(F.length(F.col(key).cast("string"))), F.lit(0)).alias("chars")
+    ).first()
+    return int(row["n"]) * per_row + int(row["chars"]) * 2
+
+
+def join_checked(big: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``small`` to ``big`` on ``key``, broadcasting ``small`` only when its measured size allows."""
+    if estimated_bytes(small, key) <= BROADCAST_LIMIT_BYTES:
+        small = F.broadcast(small)
+    return big.join(small, key, how)
+
 
 def join_group_total(
     df: DataFrame, key: str, measure: str | Column, total_name: str, totals_from: DataFrame | None = None
@@ -26,7 +50,7 @@ def join_group_total(
     src = df if totals_from is None else totals_from
     m = F.col(measure) if isinstance(measure, str) else measure
     totals = src.groupBy(key).agg(F.sum(m).alias(total_name))
-    return df.join(totals, key, "inner")
+    return join_checked(df, totals, key)
 
 
 def share_of_totals(
@@ -48,7 +72,7 @@ def share_of_totals(
     for key, _ in keys:
         tname = f"__total_{key}"
         totals = base.groupBy(key).agg(F.sum("__measure").alias(tname))
-        out = out.join(totals, key, "inner")
+        out = join_checked(out, totals, key)
         totals_names.append(tname)
     shares = {
         share: percent_of(F.col("__measure"), F.col(f"__total_{key}")) for key, share in keys

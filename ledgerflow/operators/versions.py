@@ -34,12 +34,11 @@ def latest_per_key(df: DataFrame, key: str, order_first: list[str]) -> DataFrame
 def duplicate_key_report(df: DataFrame, key: str, time_col: str, measure: str) -> DataFrame:
     """Keys that occur in more than one row: copies, distinct versions, time range and whether ``measure`` changed.
 
-    Rows are hash-partitioned by ``key`` once; both the per-row-version count
-    and the per-key summary then run inside those partitions (a partitioning
-    on the key satisfies a grouping on key plus other columns), so the table
-    is shuffled a single time.
+    Exact copies are counted first (grouping on every column, combined inside
+    each task before the shuffle, so a key with millions of re-sent copies
+    shrinks to its distinct versions), then versions are summarized per key.
     """
-    versions = df.repartition(key).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    versions = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     m = F.col(measure)
     summary = versions.groupBy(key).agg(
         F.sum("_copies").cast("bigint").alias("copies"),
@@ -47,7 +46,7 @@ def duplicate_key_report(df: DataFrame, key: str, time_col: str, measure: str) -
         F.min(time_col).alias("first_loaded"),
         F.max(time_col).alias("last_loaded"),
         (
-            (F.count_distinct(m) > 1)
+            F.coalesce(F.max(m) != F.min(m), F.lit(False))
             | ((F.count(m) > 0) & (F.count(m) < F.count("*")))
         ).alias("revenue_changed"),
     )
