@@ -1,10 +1,11 @@
 """Type landed CSV text rows, routing rows that cannot be typed to a quarantine.
 
 Text fields are trimmed; empty text and the usual missing-value tokens become
-NULL; text is stored in Unicode composed form.  Typed fields follow strict
+NULL; text is stored in Unicode composed form (each distinct non-ASCII value
+is normalized once, see :mod:`ledgerflow.operators.unicode`).  Typed fields follow strict
 rules (see :func:`cleanse_text`).  A row with any non-NULL field that breaks
 its rule is quarantined with the name of the first failing field.  Everything
-is a per-row projection: no shuffle.
+is a per-row projection, plus one small aggregate for the Unicode lookup.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.numeric import decimal_text, digits_bigint, integer_text
 from ledgerflow.functions.temporal import iso_text_to_date
-from ledgerflow.functions.text import CLEANSE_NA_TOKENS, blank_to_null, nfc
+from ledgerflow.functions.text import CLEANSE_NA_TOKENS, blank_to_null
+from ledgerflow.operators.unicode import compose_columns
 from ledgerflow.operators.parallelism import spread
 from ledgerflow.sinks.writers import write_table
 
@@ -53,15 +55,13 @@ def cleanse_text(df: DataFrame, keys: tuple[str, ...] = ("file_id", "line_no"))
         reason.alias("reason"),
     )
     ok = F.col("reason").isNull()
-    return staged.select(
+    typed = staged.select(
         *keys,
-        *[
-            F.when(ok, F.col(f)).alias(f) if f in TYPED_FIELDS else nfc(F.col(f)).alias(f)
-            for f in SALES_FIELDS
-        ],
+        *[F.when(ok, F.col(f)).alias(f) if f in TYPED_FIELDS else F.col(f) for f in SALES_FIELDS],
         F.when(ok, "ok").otherwise("quarantine").alias("status"),
         "reason",
     )
+    return compose_columns(typed, list(TEXT_FIELDS))
 
 
 def cleanse_with_quarantine(
