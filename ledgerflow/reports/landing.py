@@ -191,3 +191,25 @@ def json_layout_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_records_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales records from every landed JSON body, whatever its layout."""
     return json_records(load(spark, data_dir, "json_docs"))
+
+
+JSON_REJECTED_BODIES_SQL = f"""
+WITH l AS ({JSON_LAYOUT_SQL})
+SELECT d.doc_id, d.file_id, f.folder, f.name, l.layout, CAST(length(d.body) AS INT) AS body_chars
+FROM json_docs d JOIN l ON d.doc_id = l.doc_id LEFT JOIN landed_files f ON d.file_id = f.file_id
+WHERE l.layout IN ('invalid', 'empty')
+"""
+
+
+def json_rejected_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed JSON bodies that yield no records (invalid or blank), with the file they came from.
+
+    A record read skips these documents; this report lists them so none is
+    lost silently.
+    """
+    docs = load(spark, data_dir, "json_docs")
+    laid = with_layout(docs).where(F.col("layout").isin("invalid", "empty"))
+    files = load(spark, data_dir, "landed_files").select("file_id", "folder", "name")
+    return laid.join(files, "file_id", "left").select(
+        "doc_id", "file_id", "folder", "name", "layout", F.length("body").cast("int").alias("body_chars")
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.numeric import safe_divide
+from ledgerflow.operators.shares import join_checked
 from ledgerflow.plans.runs import step_final_states
 from ledgerflow.workspace import load
 
@@ -122,7 +123,7 @@ def fit_rating_model(rated: DataFrame, smoothing: float = 20.0):
         "Product",
         ((F.col("_s") + F.lit(smoothing) * overall) / (F.col("_n") + F.lit(smoothing))).alias("_prod_mean"),
     )
-    train = _rating_frame(rated).join(prod, "Product", "left").withColumn(
+    train = join_checked(_rating_frame(rated), prod, "Product", "left").withColumn(
         "_prod_mean", F.coalesce(F.col("_prod_mean"), overall)
     )
     pipe = Pipeline(
@@ -138,7 +139,7 @@ def fit_rating_model(rated: DataFrame, smoothing: float = 20.0):
 
 def predict_rating(model, prod: DataFrame, overall: float, rows: DataFrame) -> DataFrame:
     """Append ``predicted_rating`` (clipped to 1..5) to ``rows``."""
-    frame = _rating_frame(rows).join(prod, "Product", "left").withColumn(
+    frame = join_checked(_rating_frame(rows), prod, "Product", "left").withColumn(
         "_prod_mean", F.coalesce(F.col("_prod_mean"), F.lit(overall))
     )
     scored = model.transform(frame)
@@ -174,7 +175,7 @@ def request_failure_risk(requests: DataFrame, rates: DataFrame, base: float, thr
     Steps are treated as independent; an unseen step gets the base rate.
     """
     entries = requests.select("run_id", F.explode("steps").alias("step_name"))
-    j = entries.join(rates.select("step_name", "fail_rate"), "step_name", "left").withColumn(
+    j = join_checked(entries, rates.select("step_name", "fail_rate"), "step_name", "left").withColumn(
         "fail_rate", F.coalesce(F.col("fail_rate"), F.lit(base))
     )
     per = j.groupBy("run_id").agg(
