@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ledgerflow.operators.parallelism import spread
+
 
 def column_null_profile(df: DataFrame) -> DataFrame:
     """One row per column: nulls, distinct non-null values, padded or empty texts, null percentage.
@@ -21,7 +23,7 @@ def column_null_profile(df: DataFrame) -> DataFrame:
         aggs.append(F.count_distinct(c).alias(f"d{i}"))
         if isinstance(f.dataType, StringType):
             aggs.append(F.count_if(c.isNotNull() & ((c != F.trim(c)) | (c == ""))).alias(f"p{i}"))
-    wide = df.agg(*aggs)
+    wide = spread(df).agg(*aggs)
     entries = [
         F.struct(
             F.lit(f.name).alias("column_name"),

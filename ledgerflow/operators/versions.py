@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.parallelism import spread
+
 
 def dedup_exact(df: DataFrame) -> DataFrame:
     """One row per distinct row, all columns compared, NULLs equal."""
-    return df.dropDuplicates()
+    return spread(df).dropDuplicates()
 
 
 def latest_per_key(df: DataFrame, key: str, order_first: list[str]) -> DataFrame:
@@ -27,7 +29,7 @@ def latest_per_key(df: DataFrame, key: str, order_first: list[str]) -> DataFrame
     rest = [c for c in df.columns if c != key and c not in order_first]
     ordering = order_first + rest
     best = F.max(F.struct(*[F.col(c) for c in ordering])).alias("_best")
-    picked = df.groupBy(key).agg(best)
+    picked = spread(df).groupBy(key).agg(best)
     return picked.select(key, *[F.col("_best")[c].alias(c) for c in ordering]).select(*df.columns)
 
 
@@ -38,7 +40,7 @@ def duplicate_key_report(df: DataFrame, key: str, time_col: str, measure: str) -
     each task before the shuffle, so a key with millions of re-sent copies
     shrinks to its distinct versions), then versions are summarized per key.
     """
-    versions = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    versions = spread(df).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     m = F.col(measure)
     summary = versions.groupBy(key).agg(
         F.sum("_copies").cast("bigint").alias("copies"),
@@ -83,5 +85,5 @@ def greatest_by(df: DataFrame, key: str, ordering: list[Column]) -> DataFrame:
     """For each key, the row with the greatest ``ordering`` (NULL lowest); other columns follow it."""
     rest = [c for c in df.columns if c != key]
     packed = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(ordering)], *[F.col(c) for c in rest])
-    picked = df.groupBy(key).agg(F.max(packed).alias("_best"))
+    picked = spread(df).groupBy(key).agg(F.max(packed).alias("_best"))
     return picked.select(key, *[F.col("_best")[c].alias(c) for c in rest])
