@@ -20,23 +20,34 @@ from ledgerflow.functions.numeric import percent_of
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame, key: str, per_row: int = 48) -> int:
+def estimated_bytes(df: DataFrame, key: str | list[str], per_row: int = 48) -> int:
     """Rough in-memory size of a one-row-per-key table: key text plus a fixed per-row overhead.
 
     Runs one small aggregate over ``df`` (whose own input is pruned to the key
     and measure columns).
     """
-    row = df.agg(
-        F.count("*").alias("n"), F.coalesce(F.sum(F.length(F.col(key).cast("string"))), F.lit(0)).alias("chars")
-    ).first()
+    keys = [key] if isinstance(key, str) else list(key)
+    chars = sum((F.coalesce(F.length(F.col(k).cast("string")), F.lit(0)) for k in keys), F.lit(0))
+    row = df.agg(F.count("*").alias("n"), F.coalesce(F.sum(chars), F.lit(0)).alias("chars")).first()
     return int(row["n"]) * per_row + int(row["chars"]) * 2
 
 
-def join_checked(big: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``small`` to ``big`` on ``key``, broadcasting ``small`` only when its measured size allows."""
-    if estimated_bytes(small, key) <= BROADCAST_LIMIT_BYTES:
+def join_checked(
+    big: DataFrame, small: DataFrame, key: str | list[str], how: str = "inner", null_safe: bool = False
+) -> DataFrame:
+    """Join ``small`` to ``big`` on ``key``, broadcasting ``small`` only when its measured size allows.
+
+    With ``null_safe`` a NULL key matches a NULL key; the result keeps
+    ``big``'s key columns.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    if estimated_bytes(small, keys) <= BROADCAST_LIMIT_BYTES:
         small = F.broadcast(small)
-    return big.join(small, key, how)
+    if not null_safe:
+        return big.join(small, keys, how)
+    renamed = small.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in small.columns])
+    cond = [big[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    return big.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
 def join_group_total(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.numeric import percent_of, safe_divide
 from ledgerflow.functions.temporal import utc_date, utc_day_start_micros
 from ledgerflow.functions.text import normalized_name
-from ledgerflow.operators.aggregates import nearest_rank_percentiles, preview, table_shape
+from ledgerflow.operators.aggregates import dense_rank_desc, nearest_rank_percentiles, preview, table_shape
 from ledgerflow.operators.profile import column_null_profile, ratio_null_reasons
 from ledgerflow.operators.shares import join_group_total
 from ledgerflow.operators.versions import dedup_exact, duplicate_key_report, latest_per_key
@@ -225,15 +225,18 @@ FROM g
 
 
 def manufacturer_yearly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manufacturers ranked by revenue within each year (dense ranking)."""
+    """Manufacturers ranked by revenue within each year (dense ranking).
+
+    The rank is computed by a distributed running count over the distinct
+    revenues of each year, so no year's manufacturers meet in one task.
+    """
     g = (
         records(spark, data_dir)
         .where(F.col("Manufacturer").isNotNull() & F.col("Date").isNotNull() & F.col("Revenue").isNotNull())
         .groupBy(F.year("Date").alias("Year"), "Manufacturer")
         .agg(F.sum("Revenue").alias("revenue"))
     )
-    w = Window.partitionBy("Year").orderBy(F.col("revenue").desc())
-    return g.withColumn("dense_rank", F.dense_rank().over(w).cast("int"))
+    return dense_rank_desc(g, ["Year"], "revenue").select("Year", "Manufacturer", "revenue", "dense_rank")
 
 
 PRODUCT_DAILY_RUNNING_TOTAL_SQL = """

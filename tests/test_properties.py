@@ -73,3 +73,17 @@ def test_writes_stay_parallel_unless_one_file_is_asked_for(spark, tmp_path):
     write_table(df, f"{tmp_path}/one", "json", single_file=True)
     assert len(glob.glob(f"{tmp_path}/many/part-*")) == 4
     assert len(glob.glob(f"{tmp_path}/one/part-*")) == 1
+
+
+def test_percentiles_and_dense_rank_against_brute_force(spark):
+    from ledgerflow.operators.aggregates import dense_rank_desc, nearest_rank_percentiles
+
+    rows = [(g, v) for g in (None, "a", "b") for v in (5.0, 1.0, 3.0, 3.0, None, 8.0, 2.0)] + [("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(3)
+    got = {r["g"]: (r["n"], r["p50"], r["p90"]) for r in nearest_rank_percentiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}).collect()}
+    ordered = sorted([1.0, 2.0, 3.0, 3.0, 5.0, 8.0])
+    want = (6, ordered[math.ceil(0.5 * 6) - 1], ordered[math.ceil(0.9 * 6) - 1])
+    assert got == {None: want, "a": want, "b": want, "c": (0, None, None)}
+    ranks = {(r["g"], r["v"]): r["dense_rank"] for r in dense_rank_desc(df, ["g"], "v").collect()}
+    assert ranks[("a", 8.0)] == 1 and ranks[("a", 3.0)] == 3 and ranks[("a", 1.0)] == 5
+    assert ranks[(None, 5.0)] == 2 and ranks[("a", None)] is None
