@@ -91,3 +91,40 @@ def test_replayed_batch_leaves_log_unchanged(spark, records, tmp_path):
     writer(batch, 0)
     current = jobs.current_rows(spark, log, ["Product"], batch.schema)
     assert same_rows(current, batch)
+
+
+LOAD_SCHEMA = "Id long, Revenue double, LoadedAt timestamp"
+
+
+def test_load_windows_close_with_the_watermark_and_drop_late_rows(spark, tmp_path):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 5, 1, 0, 0, 0)
+
+    def at(h, m=0):
+        return t0 + dt.timedelta(hours=h, minutes=m)
+
+    schema = spark.createDataFrame([], LOAD_SCHEMA).schema
+    source, out, ck = f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/ck"
+    os.makedirs(source)
+
+    def arrive(name, rows):
+        spark.createDataFrame(rows, LOAD_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+        os.rename(glob.glob(f"{tmp_path}/{name}/part-*.parquet")[0], f"{source}/{name}.parquet")
+
+    def run():
+        got = jobs.stream_load_windows(jobs.read_stream(spark, source, schema, files_per_trigger=1), out, ck)
+        return {r["window_start"]: (r["loads"], r["revenue"]) for r in got.collect()}
+
+    arrive("a", [(1, 10.0, at(0, 5)), (2, 5.0, at(0, 50)), (3, 1.0, at(1, 10)), (4, 2.0, at(5, 0))])
+    first = run()
+    # Later: one row far behind the watermark (dropped), one that moves event time forward.
+    arrive("b", [(5, 100.0, at(0, 30)), (6, 3.0, at(9, 0))])
+    second = run()
+    assert set(first) <= set(second)
+    assert second[at(0)] == (2, 15.0)
+    assert second[at(1)] == (1, 1.0)
+    assert second[at(5)] == (1, 2.0)
+    # The newest window is still open: the watermark has not passed its end.
+    assert at(9) not in second
+    assert run() == second
