@@ -1,4 +1,4 @@
-"""Properties: shares add up, results do not depend on partitioning, text parsing matches a reference."""
+"""Properties: shares add up, results do not depend on partitioning, text parsing matches a plain Python parser."""
 
 from __future__ import annotations
 
@@ -45,22 +45,22 @@ def test_totals_do_not_depend_on_partitioning(spark):
             assert (v is None and want[k] is None) or math.isclose(v, want[k], rel_tol=1e-9, abs_tol=1e-6)
 
 
-_REFERENCE = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+_PLAIN_DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
-def reference_decimal(text):
+def python_decimal(text):
     if text is None:
         return None
     t = text.strip(" ")
-    return float(t) if _REFERENCE.fullmatch(t) else None
+    return float(t) if _PLAIN_DECIMAL.fullmatch(t) else None
 
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789.+-eE ,$x", max_size=8)), min_size=1, max_size=30))
-def test_decimal_text_matches_reference(spark, values):
+def test_decimal_text_matches_python_parser(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(decimal_text("v")).collect()]
-    want = [reference_decimal(v) for v in values]
+    want = [python_decimal(v) for v in values]
     for g, w in zip(got, want):
         assert (g is None and w is None) or (g is not None and w is not None and math.isclose(g, w)) or (
             g is not None and w is not None and math.isinf(g) and math.isinf(w)
