@@ -177,3 +177,12 @@ def test_csv_rejects_nested_columns(spark, tmp_path):
     df = sales_small(spark).withColumn("tags", F.array(F.lit("a")))
     with pytest.raises(Exception):
         write_table(df, f"{tmp_path}/nested", "csv")
+
+
+def test_read_table_with_missing_value_tokens(spark, tmp_path):
+    from ledgerflow.functions.text import PANDAS_NA_TOKENS
+
+    write_text(f"{tmp_path}/n.csv", ["k,v", "1,2.5", "NA,n/a", "3,"])
+    df = read_table(spark, f"{tmp_path}/n.csv", na_values=PANDAS_NA_TOKENS)
+    assert dict(df.dtypes) == {"k": "bigint", "v": "double"}
+    assert sorted(df.collect(), key=str) == sorted([(1, 2.5), (None, None), (3, None)], key=str)
