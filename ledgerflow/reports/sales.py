@@ -450,13 +450,14 @@ FROM c, t WHERE k >= 0.01 * n
 def frequent_products(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
     """Products with at least ``support`` of the non-NULL product rows, with their row counts.
 
-    One scan: counts per product are combined map-side (the number of distinct
-    products is what crosses the shuffle), and the table's non-NULL count is a
-    scalar subquery over the same scan, so no join or window is needed.
+    One pass over the rows: counts per product are combined map-side (the
+    number of distinct products is what crosses the shuffle), and the total is
+    a scalar subquery summing those counts, which reuses the same shuffle, so
+    no second scan, join or window is needed.
     """
     df = records(spark, data_dir).where(F.col("Product").isNotNull())
     counts = df.groupBy("Product").agg(F.count("*").cast("double").alias("est_rows"))
-    n = df.select(F.count("*").alias("n")).scalar()
+    n = counts.select(F.sum("est_rows")).scalar()
     return counts.where(F.col("est_rows") >= F.lit(support) * n).select(
         "Product", "est_rows", (F.col("est_rows") / n * 100).alias("share_pct")
     )
