@@ -2,7 +2,8 @@
 
 Totals are aggregated (partial then final, so a hot key is pre-summed before
 the shuffle) and joined back to the rows.  The totals side has one row per
-key.  When its measured size is under a limit it is broadcast, so the large
+key.  Its size is estimated first in one cheap pass over the key columns
+(distinct count and key length); under a limit it is broadcast, so the large
 side is never shuffled and a hot key costs nothing extra; above the limit the
 join is left to the planner (sort-merge, with adaptive skew splitting).  A
 window ``sum() over (partition by key)`` would instead shuffle every row and
@@ -32,6 +33,21 @@ def estimated_bytes(df: DataFrame, key: str | list[str], per_row: int = 48) -> i
     return int(row["n"]) * per_row + int(row["chars"]) * 2
 
 
+def estimated_group_bytes(df: DataFrame, keys: list[str], per_row: int = 48) -> dict[str, int]:
+    """Estimated size of a one-row-per-value table for each of ``keys``, from a single pass over ``df``.
+
+    Distinct values are estimated with HyperLogLog (5% error is plenty for a
+    threshold); key text length is averaged.  The scan reads only the key
+    columns.
+    """
+    aggs = []
+    for i, k in enumerate(keys):
+        aggs.append(F.approx_count_distinct(F.col(k), 0.05).alias(f"d{i}"))
+        aggs.append(F.coalesce(F.avg(F.length(F.col(k).cast("string"))), F.lit(0.0)).alias(f"l{i}"))
+    row = df.agg(*aggs).first()
+    return {k: int(row[f"d{i}"] * (per_row + 2 * row[f"l{i}"])) for i, k in enumerate(keys)}
+
+
 def join_checked(
     big: DataFrame, small: DataFrame, key: str | list[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
@@ -61,7 +77,9 @@ def join_group_total(
     src = df if totals_from is None else totals_from
     m = F.col(measure) if isinstance(measure, str) else measure
     totals = src.groupBy(key).agg(F.sum(m).alias(total_name))
-    return join_checked(df, totals, key)
+    if estimated_group_bytes(src, [key])[key] <= BROADCAST_LIMIT_BYTES:
+        totals = F.broadcast(totals)
+    return df.join(totals, key, "inner")
 
 
 def share_of_totals(
@@ -78,12 +96,15 @@ def share_of_totals(
     are not returned.
     """
     base = df.withColumn("__measure", measure)
+    sizes = estimated_group_bytes(df, [k for k, _ in keys])
     out = base
     totals_names = []
     for key, _ in keys:
         tname = f"__total_{key}"
         totals = base.groupBy(key).agg(F.sum("__measure").alias(tname))
-        out = join_checked(out, totals, key)
+        if sizes[key] <= BROADCAST_LIMIT_BYTES:
+            totals = F.broadcast(totals)
+        out = out.join(totals, key, "inner")
         totals_names.append(tname)
     shares = {
         share: percent_of(F.col("__measure"), F.col(f"__total_{key}")) for key, share in keys
