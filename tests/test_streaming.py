@@ -128,3 +128,22 @@ def test_load_windows_close_with_the_watermark_and_drop_late_rows(spark, tmp_pat
     # The newest window is still open: the watermark has not passed its end.
     assert at(9) not in second
     assert run() == second
+
+
+def test_text_quarantine_after_restart(spark, tmp_path):
+    from ledgerflow.operators.cleanse import cleanse_text
+
+    text = load(spark, os.path.join(data_root(), "odd"), "revenue_text")
+    got = stream_in_two_runs(spark, text, tmp_path, jobs.stream_text_quarantine)
+    want = cleanse_text(text)
+    assert got.count() == text.count()
+    assert same_rows(got.select(*want.columns), want)
+
+
+def test_run_monitor_after_restart_with_polls_out_of_order(spark, tmp_path):
+    from ledgerflow.plans.runs import step_final_states
+
+    events = load(spark, os.path.join(data_root(), "odd"), "step_events")
+    got = stream_in_two_runs(spark, events, tmp_path, jobs.stream_run_monitor)
+    want = step_final_states(events)
+    assert same_rows(got, want)
