@@ -603,10 +603,12 @@ def latest_records(df: DataFrame) -> DataFrame:
 
 
 def latest_record_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of each sale, written as the current table and read back."""
-    out = new_run_dir(spark, "latest_record_per_id")
-    write_table(latest_records(records(spark, data_dir)), out, "parquet")
-    return spark.read.parquet(out)
+    """Current state of each sale, published as the next version of the current table and read back."""
+    from ledgerflow.sinks.versions import publish, read_current
+
+    root = new_run_dir(spark, "latest_record_per_id")
+    publish(latest_records(records(spark, data_dir)), root)
+    return read_current(spark, root)
 
 
 DUPLICATE_ID_REPORT_SQL = """

@@ -15,7 +15,8 @@ from ledgerflow.functions.temporal import iso_text_to_date, iso_text_to_timestam
 from ledgerflow.operators.cleanse import SALES_FIELDS, cleanse_text, cleanse_with_quarantine, read_cleansed
 from ledgerflow.operators.parallelism import spread
 from ledgerflow.operators.versions import greatest_by, merge_latest
-from ledgerflow.reports.sales import latest_records
+from ledgerflow.reports.sales import RECORD_COLUMNS, latest_records
+from ledgerflow.sinks.versions import publish, read_current
 from ledgerflow.sources.json_bodies import records as json_records
 from ledgerflow.sources.landing import EXPECTED_SALES_HEADER
 from ledgerflow.sources.readers import column_type_summary
@@ -134,16 +135,15 @@ def text_vs_records_reconcile(spark: SparkSession, data_dir: str, tolerance: flo
     return j.select("Id", "typed_revenue", "text_revenue", "text_rows", agrees.alias("agrees"))
 
 
-def upserted_records(records: DataFrame, text: DataFrame, listing: DataFrame) -> DataFrame:
-    """Merge cleansed text rows into the current sales table by Id.
+def merge_text_into_current(current: DataFrame, text: DataFrame, listing: DataFrame) -> DataFrame:
+    """Merge cleansed text rows into a current sales table (one row per Id) by Id.
 
-    Current rows are the latest version per Id.  Updates are ok text rows with
-    an Id; an update's load time is its landed file's modification time; per Id
-    the update with the greatest (load time, file_id, line_no) wins.  With an
-    update the whole row is replaced (origin ``text``), otherwise the current
-    row stays (origin ``records``).
+    Updates are ok text rows with an Id; an update's load time is its landed
+    file's modification time; per Id the update with the greatest (load time,
+    file_id, line_no) wins.  With an update the whole row is replaced (origin
+    ``text``), otherwise the current row stays (origin ``records``).
     """
-    current = latest_records(records)
+    current = current.select(*RECORD_COLUMNS)
     ok = cleanse_text(text).where((F.col("status") == "ok") & F.col("Id").isNotNull())
     loads = listing.select("file_id", F.col("modified_at").alias("_load"))
     upd = ok.join(loads, "file_id", "left")
@@ -158,14 +158,25 @@ def upserted_records(records: DataFrame, text: DataFrame, listing: DataFrame) ->
     return merge_latest(current, updates, "Id")
 
 
+def upserted_records(records: DataFrame, text: DataFrame, listing: DataFrame) -> DataFrame:
+    """The latest version per Id of ``records``, with cleansed text rows merged in."""
+    return merge_text_into_current(latest_records(records), text, listing)
+
+
 def upsert_text_into_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged current table, written in place of the previous version and read back."""
-    merged = upserted_records(
-        load(spark, data_dir, "revenue_records"), text_rows(spark, data_dir), load(spark, data_dir, "landed_files")
-    )
-    out = new_run_dir(spark, "current_records")
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Merge text rows into the current table and publish the result as its next version.
+
+    The current table is first published from the sales rows (latest version
+    per Id); the merge then reads that version and writes the next one, so the
+    table is replaced in place and a rerun with the same inputs publishes the
+    same rows again.
+    """
+    root = new_run_dir(spark, "current_records")
+    text, listing = text_rows(spark, data_dir), load(spark, data_dir, "landed_files")
+    publish(latest_records(load(spark, data_dir, "revenue_records")), root)
+    merged = merge_text_into_current(read_current(spark, root), text, listing)
+    publish(spread(merged), root)
+    return read_current(spark, root)
 
 
 MIXED_COLUMNS = (
