@@ -73,11 +73,12 @@ def cleanse_with_quarantine(
     holds the quarantined rows with their raw text (``raw_*`` columns) and
     reason.  One scan of the input and one write job.
     """
-    write_table(_with_raw(spread(df), keys), destination, "parquet", partition_by=["status"])
+    write_table(with_raw_text(spread(df), keys), destination, "parquet", partition_by=["status"])
     return destination
 
 
-def _with_raw(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def with_raw_text(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Cleansed rows plus ``raw_*`` copies of the original text, kept only on quarantined rows."""
     raw_names = tuple(f"raw_{f}" for f in SALES_FIELDS)
     carried = df.withColumns({f"raw_{f}": F.col(f) for f in SALES_FIELDS})
     typed = cleanse_text(carried, keys + raw_names)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerflow.operators.cleanse import _with_raw, read_cleansed
+from ledgerflow.operators.cleanse import with_raw_text, read_cleansed
 from ledgerflow.operators.sales import sales_unit_ratios
 from ledgerflow.plans.runs import STEP_KEY, latest_poll_code, state_of_code
 from ledgerflow.sources import landing
@@ -183,7 +183,7 @@ def stream_text_quarantine(stream: DataFrame, root: str, checkpoint: str) -> Dat
     status, replacing that folder, so a replay never duplicates rows.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        _with_raw(batch, ("file_id", "line_no")).write.mode("overwrite").partitionBy("status").parquet(
+        with_raw_text(batch, ("file_id", "line_no")).write.mode("overwrite").partitionBy("status").parquet(
             f"{root}/batch_id={batch_id}"
         )
 
