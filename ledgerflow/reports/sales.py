@@ -467,14 +467,18 @@ def sampled_category_revenue(spark: SparkSession, data_dir: str, fraction: float
     """Revenue per category estimated from a Bernoulli sample of about ``fraction`` of the rows.
 
     The sample is taken inside each scan task, so only sampled rows are
-    aggregated.  ``est_revenue`` scales the sampled sum by ``1 / fraction``;
+    aggregated.  ``est_revenue`` scales the sampled sum by ``1 / fraction``
+    (unbiased under Bernoulli sampling); ``est_stderr`` is its estimated
+    standard error, ``sqrt((1 - f) / f^2 * sum(revenue^2))`` over the sample;
     ``sampled_rows`` tells how much evidence stands behind each estimate.
     """
     s = records(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    f = float(fraction)
     return s.groupBy("Category").agg(
         F.count("*").alias("sampled_rows"),
         F.sum("Revenue").alias("sampled_revenue"),
-        (F.sum("Revenue") / F.lit(fraction)).alias("est_revenue"),
+        (F.sum("Revenue") / F.lit(f)).alias("est_revenue"),
+        F.sqrt(F.sum(F.col("Revenue") * F.col("Revenue")) * F.lit((1.0 - f) / (f * f))).alias("est_stderr"),
     )
 
 

@@ -87,3 +87,20 @@ def test_failure_risk_matches_brute_force(spark):
     assert math.isclose(got[100], 1 - (1 - pa) * (1 - pb))
     assert math.isclose(got[101], 1 - (1 - pa) * (1 - base_want))
     assert got[102] == 0.0
+
+
+def test_sampled_revenue_is_within_its_standard_error(spark):
+    from ledgerflow.reports import sales
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    est = {r["Category"]: r for r in sales.sampled_category_revenue(spark, data_dir, fraction=0.2, seed=5).collect()}
+    exact = {
+        r["Category"]: r["t"]
+        for r in load(spark, data_dir, "revenue_records").groupBy("Category").agg(F.sum("Revenue").alias("t")).collect()
+    }
+    checked = 0
+    for cat, row in est.items():
+        if row["sampled_rows"] >= 30 and row["est_stderr"]:
+            assert abs(row["est_revenue"] - exact[cat]) <= 4 * row["est_stderr"], cat
+            checked += 1
+    assert checked >= 3
