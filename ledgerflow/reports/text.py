@@ -172,10 +172,10 @@ def upsert_text_into_records(spark: SparkSession, data_dir: str) -> DataFrame:
     same rows again.
     """
     root = new_run_dir(spark, "current_records")
-    text, listing = text_rows(spark, data_dir), load(spark, data_dir, "landed_files")
+    text, listing = spread(text_rows(spark, data_dir)), load(spark, data_dir, "landed_files")
     publish(latest_records(load(spark, data_dir, "revenue_records")), root)
     merged = merge_text_into_current(read_current(spark, root), text, listing)
-    publish(spread(merged), root)
+    publish(merged, root)
     return read_current(spark, root)
 
 
@@ -203,9 +203,9 @@ def mixed_format_union_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load Parquet, CSV-text and JSON sales into one typed table, write it and read it back."""
     out = new_run_dir(spark, "mixed_format_union")
     df = mixed_format_union(
-        load(spark, data_dir, "revenue_records"), text_rows(spark, data_dir), load(spark, data_dir, "json_docs")
+        spread(load(spark, data_dir, "revenue_records")), spread(text_rows(spark, data_dir)), load(spark, data_dir, "json_docs")
     )
-    spread(df).write.mode("overwrite").parquet(out)
+    df.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
