@@ -57,12 +57,15 @@ def running_count(
     (group, order) so a large group spreads over many slices; each slice sums
     its rows in order; the slice totals (one row per slice and group) get a
     prefix sum, which is added back as an offset.  Every step is balanced
-    however large one group is.
+    however large one group is.  The per-slice result is checkpointed (to
+    ``spark.checkpoint.dir``) because two later steps read it.
     """
     o = F.col(order).desc() if descending else F.col(order).asc()
     ranged = df.repartitionByRange(*[F.col(k) for k in keys], o).withColumn("_slice", F.spark_partition_id())
     within = Window.partitionBy("_slice", *keys).orderBy(o).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_local", F.sum(weight).over(within))
+    # Saved to the shared checkpoint folder: both the slice totals and the final
+    # join read it, so the range partitioning runs once.
+    local = ranged.withColumn("_local", F.sum(weight).over(within)).checkpoint()
     totals = local.groupBy("_slice", *keys).agg(F.sum(weight).alias("_slice_total"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_slice_total").over(before), F.lit(0))).drop("_slice_total")
@@ -88,7 +91,7 @@ def nearest_rank_percentiles(
     count reaches ``ceil(p * n)`` (integer arithmetic).  A group with no
     non-NULL value gets ``n = 0`` and NULLs.
     """
-    counted = df.groupBy(*keys, value).agg(F.count("*").alias("_c"))
+    counted = df.groupBy(*keys, value).agg(F.count("*").alias("_c")).checkpoint()
     sizes = counted.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col("_c"))), F.lit(0)).cast("bigint").alias("_n")
     )
@@ -115,7 +118,7 @@ def dense_rank_desc(df: DataFrame, keys: list[str], value: str, name: str = "den
     it is a running count over the distinct (group, value) pairs in descending
     order, computed with :func:`running_count` and joined back.
     """
-    distinct = df.where(F.col(value).isNotNull()).select(*keys, value).distinct().withColumn("_one", F.lit(1))
+    distinct = df.where(F.col(value).isNotNull()).select(*keys, value).distinct().withColumn("_one", F.lit(1)).checkpoint()
     ranks = running_count(distinct, keys, value, "_one", descending=True).select(
         *keys, value, F.col("_cum").cast("int").alias(name)
     )
