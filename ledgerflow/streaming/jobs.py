@@ -10,7 +10,8 @@ Sinks
   ``batch_id=<n>`` folder of a keyed log, replacing that folder, so a replayed
   batch rewrites identical content.  :func:`current_rows` reads the log and
   keeps, per key, the row of the latest batch (merge on read); nothing is ever
-  rewritten in place.
+  rewritten in place.  :func:`compact_log` publishes the current rows as a
+  committed version, after which reads only add the newer batches.
 
 At scale the state store should be the RocksDB provider
 (``spark.sql.streaming.stateStore.providerClass``); that is a session setting
@@ -74,18 +75,56 @@ def upsert_to_log(stream: DataFrame, log: str, checkpoint: str) -> None:
     _run(stream.writeStream.outputMode("update").foreachBatch(_log_batch(log)), checkpoint)
 
 
-def current_rows(spark: SparkSession, log: str, keys: list[str], schema: StructType) -> DataFrame:
-    """Per key, the row of the latest micro-batch in a keyed log (an empty table before any batch)."""
+def _latest_by_batch(df: DataFrame, keys: list[str], rest: list[str]) -> DataFrame:
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest, "batch_id"), F.col("batch_id")).alias("_row"))
+    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest + ["batch_id"]])
+
+
+def _logged_rows(spark: SparkSession, log: str, schema: StructType) -> DataFrame | None:
+    """The compacted rows (if any) plus every log batch newer than the compaction."""
+    from ledgerflow.sinks.versions import current_version, read_current
+
     logged = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    compacted_root = f"{log.rstrip('/')}_compacted"
+    base = read_current(spark, compacted_root) if current_version(spark, compacted_root) else None
     try:
-        df = spark.read.schema(logged).parquet(log)
+        batches = spark.read.schema(logged).parquet(log)
     except AnalysisException:
+        batches = None
+    if base is not None and batches is not None:
+        upto = base.agg(F.max("batch_id")).first()[0]
+        batches = batches.where(F.col("batch_id") > F.lit(upto))
+        return base.select(*[f.name for f in logged.fields]).unionByName(batches)
+    return base if base is not None else batches
+
+
+def current_rows(spark: SparkSession, log: str, keys: list[str], schema: StructType) -> DataFrame:
+    """Per key, the row of the latest micro-batch in a keyed log (an empty table before any batch).
+
+    When the log has been compacted (:func:`compact_log`), only batches newer
+    than the compaction are read besides it (the batch folders are
+    partition-pruned).
+    """
+    df = _logged_rows(spark, log, schema)
+    if df is None:
         return spark.createDataFrame([], schema)
-    rest = [f.name for f in schema.fields if f.name not in keys and f.name != "batch_id"]
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(
-        *[f.name for f in schema.fields if f.name != "batch_id"]
-    )
+    rest = [f.name for f in schema.fields if f.name not in keys]
+    return _latest_by_batch(df, keys, rest).select(*[f.name for f in schema.fields])
+
+
+def compact_log(spark: SparkSession, log: str, keys: list[str], schema: StructType) -> int | None:
+    """Publish the current rows of a keyed log as a committed version beside it.
+
+    Nothing is deleted; later reads start from the compaction and only look at
+    newer batches.  Returns the version number, or ``None`` for an empty log.
+    """
+    from ledgerflow.sinks.versions import publish
+
+    df = _logged_rows(spark, log, schema)
+    if df is None:
+        return None
+    rest = [f.name for f in schema.fields if f.name not in keys]
+    return publish(_latest_by_batch(df, keys, rest), f"{log.rstrip('/')}_compacted")
 
 
 def _schema_without(stream: DataFrame) -> StructType:

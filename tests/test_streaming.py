@@ -147,3 +147,21 @@ def test_run_monitor_after_restart_with_polls_out_of_order(spark, tmp_path):
     got = stream_in_two_runs(spark, events, tmp_path, jobs.stream_run_monitor)
     want = step_final_states(events)
     assert same_rows(got, want)
+
+
+def test_compacted_log_reads_the_same_rows(spark, records, tmp_path):
+    log = f"{tmp_path}/log"
+    schema = records.groupBy("Product").agg(F.sum("Revenue").alias("TotalSales")).schema
+    halves = records.randomSplit([0.5, 0.5], seed=3)
+    write = jobs._log_batch(log)
+    running = None
+    for batch_id, part in enumerate(halves):
+        running = part if running is None else running.unionByName(part)
+        write(running.groupBy("Product").agg(F.sum("Revenue").alias("TotalSales")), batch_id)
+        if batch_id == 0:
+            assert jobs.compact_log(spark, log, ["Product"], schema) == 1
+    after = jobs.current_rows(spark, log, ["Product"], schema)
+    want = records.groupBy("Product").agg(F.sum("Revenue").alias("TotalSales"))
+    assert close_rows(after, want, ["Product"], "TotalSales")
+    assert jobs.compact_log(spark, log, ["Product"], schema) == 2
+    assert close_rows(jobs.current_rows(spark, log, ["Product"], schema), want, ["Product"], "TotalSales")
