@@ -165,3 +165,35 @@ def test_compacted_log_reads_the_same_rows(spark, records, tmp_path):
     assert close_rows(after, want, ["Product"], "TotalSales")
     assert jobs.compact_log(spark, log, ["Product"], schema) == 2
     assert close_rows(jobs.current_rows(spark, log, ["Product"], schema), want, ["Product"], "TotalSales")
+
+
+SALE_SCHEMA = "Id long, Revenue double, Date date"
+
+
+def test_sale_days_finalize_after_the_lateness_allowance(spark, tmp_path):
+    import datetime as dt
+
+    def day(n):
+        return dt.date(2024, 1, 1) + dt.timedelta(days=n)
+
+    schema = spark.createDataFrame([], SALE_SCHEMA).schema
+    source, out, ck = f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/ck"
+    os.makedirs(source)
+
+    def arrive(name, rows):
+        spark.createDataFrame(rows, SALE_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+        os.rename(glob.glob(f"{tmp_path}/{name}/part-*.parquet")[0], f"{source}/{name}.parquet")
+
+    def run():
+        got = jobs.stream_sale_day_windows(jobs.read_stream(spark, source, schema, files_per_trigger=1), out, ck)
+        return {r["sale_date"]: (r["rows"], r["revenue"]) for r in got.collect()}
+
+    arrive("a", [(1, 10.0, day(0)), (2, 5.0, day(0)), (3, 1.0, day(1)), (4, 2.0, day(10))])
+    run()
+    # A late row for day 1, more than three days behind day 10, is dropped; day 20 moves time on.
+    arrive("b", [(5, 100.0, day(1)), (6, 7.0, day(20))])
+    got = run()
+    assert got[day(0)] == (2, 15.0)
+    assert got[day(1)] == (1, 1.0)
+    assert got[day(10)] == (1, 2.0)
+    assert day(20) not in got
