@@ -45,7 +45,10 @@ def read_stream(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     folder, name = path.rstrip("/").rsplit("/", 1)
-    files = spark.read.format(fmt).schema(schema).load(path).inputFiles()
+    try:
+        files = spark.read.format(fmt).schema(schema).load(path).inputFiles()
+    except AnalysisException:
+        files = []
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)

@@ -197,3 +197,14 @@ def test_sale_days_finalize_after_the_lateness_allowance(spark, tmp_path):
     assert got[day(1)] == (1, 1.0)
     assert got[day(10)] == (1, 2.0)
     assert day(20) not in got
+
+
+def test_stream_over_a_folder_that_is_still_empty(spark, records, tmp_path):
+    source = f"{tmp_path}/later"
+    os.makedirs(source)
+    got = jobs.stream_unit_ratios(jobs.read_stream(spark, source, records.schema), f"{tmp_path}/o", f"{tmp_path}/c")
+    assert got.count() == 0
+    records.coalesce(1).write.parquet(f"{tmp_path}/staged")
+    os.rename(glob.glob(f"{tmp_path}/staged/part-*.parquet")[0], f"{source}/first.parquet")
+    got = jobs.stream_unit_ratios(jobs.read_stream(spark, source, records.schema), f"{tmp_path}/o", f"{tmp_path}/c")
+    assert got.count() == records.count()
