@@ -71,7 +71,8 @@ def cleanse_with_quarantine(
 
     ``<destination>/status=ok`` is the clean table; ``<destination>/status=quarantine``
     holds the quarantined rows with their raw text (``raw_*`` columns) and
-    reason.  One scan of the input and one write job.
+    reason.  One write job, plus the small aggregate that finds the text to
+    normalize to NFC.
     """
     write_table(with_raw_text(spread(df), keys), destination, "parquet", partition_by=["status"])
     return destination
