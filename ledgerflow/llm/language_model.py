@@ -5,14 +5,16 @@ entered in the filter once for each step up to ``s``, so its step is read back b
 probing until a probe fails; an n-gram never comes out lower than it went in.  The
 filter is built in segments, one task each, and its size follows the corpus.
 
-The probability of a word after another mixes its share of the bigrams with its
-share of all words, the latter weighing less the more often the first word was seen.
+The probability of a word mixes its share of what follows the word before it with its
+share of all words.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,13 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import saved
-from ledgerflow.llm.terms import RARE, RARE_SQL, KnownSums, add_rare, frequent_values, term_counts
+from ledgerflow.llm.terms import RARE, RARE_SQL, add_rare, frequent_values, term_counts
 from ledgerflow.workspace import load
 
 #: Added to each word's count, and to an unseen word's.
 PRIOR = 0.1
-#: Weight, in occurrences of the first word, of the word shares behind a bigram's.
-BACKGROUND = 5.0
+#: Part of the probability that follows the word before; the rest follows the words' shares alone.
+BIGRAM_WEIGHT = 0.2
 #: Ratio between neighbouring steps of the count scale.
 STEP = 1.5
 MIN_BIGRAM_COUNT = 2
@@ -37,10 +39,11 @@ PROBES = 5
 TOKENS_PER_SEGMENT = 1 << 20
 GATHERED_TOKENS = 4_000_000
 REMEMBERED_WORDS = 500_000
+TEXTS_AT_ONCE = 1000
 #: Largest filter to broadcast; beyond it a higher ``min_bigram_count`` is needed.
 MAX_FILTER_BYTES = 1 << 30
 ODD = np.uint64(0x9E3779B97F4A7C15)
-END = ""
+END = b""
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -48,13 +51,13 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-#: Lower-cases A-Z and makes the ASCII white space spaces.
-PLAIN = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", "abcdefghijklmnopqrstuvwxyz     ")
+def _words(text: str) -> list[bytes]:
+    """Words split at ASCII white space with A-Z lower-cased, then the end of the text."""
+    return [*text.encode().lower().split(), END]
 
 
-def _words(text: str) -> list[str]:
-    """Words split at ASCII white space with A-Z lower-cased, then the end of the text."""
-    return [*filter(None, text.translate(PLAIN).split(" ")), END]
+#: What a count at each step stands for: the middle of the whole numbers there.
+MIDDLES = np.array([0.0] + [(np.ceil(STEP**s - 1e-9) + np.ceil(STEP ** (s + 1) - 1e-9) - 1) / 2 for s in range(100)])
 
 
 @dataclass
@@ -74,7 +77,7 @@ class BloomCounts:
             held = ((self.bits[spots >> 3] >> (spots & 7).astype(np.uint8)) & 1).all(axis=1)
             active = active[held]
             steps[active] += 1
-        return np.where(steps > 0, np.floor(STEP ** (steps - 1.0) + 1e-9), 0)
+        return MIDDLES[steps]
 
 
 def _place(hashes: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,21 +105,38 @@ def _segment_bits(rest: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return bits
 
 
-class WordHashes(dict):
-    """Hashes of words, remembered."""
+class WordCodes(dict):
+    """Numbers words as they are met; ``hashes`` and the arrays of ``columns`` have a value for each number.
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = out = xxhash.xxh3_64_intdigest(word)
+    ``describe`` gives the columns' values for new words and their hashes.
+    """
+
+    def __init__(self, describe=lambda words, hashes: []):
+        super().__init__()
+        self.describe, self.new, self.hashes, self.columns = describe, [], np.zeros(0, np.uint64), None
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = out = len(self)
+        self.new.append(word)
         return out
 
-    def of(self, found: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
+    def of(self, words: list[bytes]) -> np.ndarray:
+        """Numbers of the words; valid until the next call."""
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+            self.hashes, self.columns = self.hashes[:0], None
+        codes = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if self.new:
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.new), np.uint64, len(self.new))
+            made = self.describe(self.new, hashes)
+            self.columns = [np.concatenate(c) for c in zip(self.columns, made, strict=True)] if self.columns else made
+            self.hashes = np.concatenate([self.hashes, hashes])
+            self.new = []
+        return codes
 
 
 def bigram_hashes(hashes: np.ndarray) -> np.ndarray:
-    """Hashes of each word with the one before it; the first follows the end of another text."""
+    """Hashes of each word with the one before it; texts follow one another, the first after an end."""
     before = np.concatenate([np.array([xxhash.xxh3_64_intdigest(END)], np.uint64), hashes[:-1]])
     return _mix(before * ODD + hashes)
 
@@ -137,11 +157,12 @@ def build_filter(texts: DataFrame, counts: DataFrame, total: int, min_bigram_cou
         )
 
     def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_word, found, size = WordHashes(), [], 0
+        by_word, found, size = WordCodes(), [], 0
         for batch in batches:
-            for text in batch.column(0):
-                found.append(bigram_hashes(by_word.of(_words(text.as_py() or ""))))
-                size += len(found[-1])
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                codes = by_word.of([w for t in batch.column(0)[at : at + TEXTS_AT_ONCE].to_pylist() for w in _words(t or "")])
+                found.append(bigram_hashes(by_word.hashes[codes]))
+                size += len(codes)
                 if size > GATHERED_TOKENS:
                     yield packed(*np.unique(np.concatenate(found), return_counts=True), False)
                     found, size = [], 0
@@ -186,7 +207,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     """
     context = docs.sparkSession.sparkContext
     seen = docs.where(training).select(text_col)
-    counts = saved(term_counts(seen, lambda: (_words, lambda word: [word])), "word-counts")
+    counts = saved(term_counts(seen, lambda: (_words, lambda word: [word.decode()])), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     whole = total + PRIOR * (distinct + 1)
     share = F.log10((F.coalesce("n", F.lit(0)) + PRIOR) / whole)
@@ -194,25 +215,34 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     model = context.broadcast(build_filter(seen, counts, total, min_bigram_count))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bloom, hashes = model.value, WordHashes()
-        sums = KnownSums(frequent.value, lambda word: [word])
+        bloom, shares = model.value, frequent.value
+
+        def describe(words: list[bytes], hashes: np.ndarray) -> list[np.ndarray]:
+            return [np.array([shares.get(w.decode(), np.nan) for w in words]), bloom.counts(hashes)]
+
+        by_word = WordCodes(describe)
         for whole_batch in batches:
-            for at in range(0, whole_batch.num_rows, 2000):
-                batch = whole_batch.slice(at, 2000)
+            for at in range(0, whole_batch.num_rows, TEXTS_AT_ONCE):
+                batch = whole_batch.slice(at, TEXTS_AT_ONCE)
                 found = [_words(t or "") for t in batch.column(2).to_pylist()]
-                known, rare = [], []
-                for tokens in found:
-                    known.append(float(sum(map(sums.__getitem__, tokens))))
-                    rare.append(sums.take_rare())
                 sizes = np.array([len(t) for t in found])
-                by_text = [hashes.of(t) for t in found]
-                word = np.concatenate(by_text)
                 start = sizes.cumsum() - sizes
-                before = np.roll(word, 1)
-                before[start] = xxhash.xxh3_64_intdigest(END)
-                log = np.log10(_probabilities(bloom, before, word, whole))
+                tokens = list(chain.from_iterable(found))
+                codes = by_word.of(tokens)
+                share, count = (c[codes] for c in by_word.columns)
+                other = np.flatnonzero(np.isnan(share))
+                rare: list[Counter] = [Counter() for _ in found]
+                for i, text in zip(other.tolist(), (np.searchsorted(start, other, "right") - 1).tolist(), strict=True):
+                    rare[text][tokens[i]] += 1
+                pairs = bloom.counts(bigram_hashes(by_word.hashes[codes]))
+                log = np.log10(_probabilities(pairs, np.concatenate([[0], count[:-1]]), count, whole))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(known, pa.float64()), pa.array(rare, pa.list_(RARE)), pa.array(np.add.reduceat(log, start), pa.float64())],
+                    [
+                        batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
+                        pa.array(np.add.reduceat(np.nan_to_num(share), start), pa.float64()),
+                        pa.array([[{"term": t.decode(), "n": n} for t, n in r.items()] for r in rare], pa.list_(RARE)),
+                        pa.array(np.add.reduceat(log, start), pa.float64()),
+                    ],
                     ["row_key", "id", "n_tokens", "known", "rare", "score"],
                 )
 
@@ -231,19 +261,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     )
 
 
-def _probabilities(bloom: BloomCounts, before: np.ndarray, word: np.ndarray, whole: float) -> np.ndarray:
-    """Smoothed probability of each word after the one before it.
-
-    Quantised counts are rounded down; the first word's is taken at its upper edge,
-    so that the shares of all words after it add up to at most one.
-    """
-    singles, at = np.unique(np.concatenate([before, word]), return_inverse=True)
-    counts = bloom.counts(singles)
-    of_before, of_word = counts[at[: len(word)]], counts[at[len(word) :]]
-    pairs, at = np.unique(_mix(before * ODD + word), return_inverse=True)
-    of_pair = bloom.counts(pairs)[at]
-    background = (of_word + PRIOR) / whole
-    return (np.minimum(of_pair, of_before * STEP) + BACKGROUND * background) / (of_before * STEP + BACKGROUND)
+def _probabilities(pairs: np.ndarray, before: np.ndarray, word: np.ndarray, whole: float) -> np.ndarray:
+    """Probability of each word from the counts of the pair, of the word before and of the word itself."""
+    after = np.minimum(pairs / np.maximum(before, 1), 1)
+    return (1 - BIGRAM_WEIGHT) * (word + PRIOR) / whole + BIGRAM_WEIGHT * after
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
