@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
@@ -180,33 +180,47 @@ def _links(rows: DataFrame, sketches: DataFrame, nodes: DataFrame, shingle_words
         both = F.size(F.array_intersect("set_a", "set_b"))
         return joined.select("a", "b", (100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).alias("similar"))
 
-    # First each node with the hub it shares most words with, then the other hubs outside its group so far.
-    hubs = saved(
-        held.where("hub != node").groupBy(F.col("hub").alias("a"), F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("n")),
-        "near-hubs",
+    # First each node with the hub it shares most words with; this joins most copies into groups.
+    closest = (
+        held.where("hub != node").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("node").agg(F.max(F.struct("n", "hub")).getField("hub").alias("a")).select("a", F.col("node").alias("b"))
     )
-    closest = hubs.groupBy("b").agg(F.max(F.struct("n", "a")).getField("a").alias("a")).select("a", "b")
-    checked = saved(check(closest), "near-checked")
-    while True:
-        links = checked.where("similar").select("a", "b")
-        group = components(links)
-        left = saved(_apart(hubs.select("a", "b"), group).join(checked, ["a", "b"], "left_anti"), "near-hub-pairs")
-        if left.isEmpty():
-            break
-        checked = checked.unionByName(saved(check(left), "near-checked"))
-    # A pair may share a word without either being its hub.
-    grouped = held.join(group, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    split = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
-    open_ = saved(grouped.join(split, "key"), "near-open")
-    one, two = open_.toDF("key", "a", "x"), open_.toDF("key", "b", "y")
-    rest = one.join(two, "key").where("a < b and x != y").select("a", "b").distinct().join(checked, ["a", "b"], "left_anti")
+    links = saved(check(closest).where("similar").select("a", "b"), "near-links")
+    grouped = saved(
+        held.join(components(links), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")),
+        "near-grouped",
+    )
+    open_ = _split(grouped).select("node", "component").distinct()
+    rest = _share_rare_shingle(table.join(open_, "node"), percent)
     return links.unionByName(check(rest).where("similar").select("a", "b"))
 
 
-def _apart(pairs: DataFrame, group: DataFrame) -> DataFrame:
-    """Pairs of nodes that are not in one component."""
-    a, b = group.toDF("a", "x"), group.toDF("b", "y")
-    return pairs.join(a, "a", "left").join(b, "b", "left").where("coalesce(x, a) != coalesce(y, b)").select("a", "b")
+def _split(members: DataFrame) -> DataFrame:
+    """Members (key, node, component) of keys that several components share."""
+    shared = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    return members.join(shared.select("key"), "key")
+
+
+def _share_rare_shingle(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes of different components that may be similar.
+
+    Documents with a long passage in common share sketch words without being
+    similar.  Of two similar sets, however, each has a shingle of the other among its
+    rarest, and the rarest ones of such documents are their own.
+    """
+    each = saved(sets.select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("key")), "near-rare")
+    frequency = each.groupBy("key").agg(F.count(F.lit(1)).alias("df"))
+    rarest = Window.partitionBy("node").orderBy("df", "key")
+    needed = F.ceil(F.col("n") * percent / 100)
+    rare = (
+        each.join(frequency, "key").withColumn("rank", F.row_number().over(rarest))
+        .where(F.col("rank") <= F.col("n") - needed + 1).select("key", "node", "component", "n")
+    )
+    rare = saved(rare, "near-rarest")
+    left = saved(_split(rare), "near-open")
+    one, two = left.toDF("key", "a", "x", "n"), left.toDF("key", "b", "y", "m")
+    near_in_size = (100 * F.col("n") >= percent * F.col("m")) & (100 * F.col("m") >= percent * F.col("n"))
+    return one.join(two, "key").where(F.expr("a < b and x != y") & near_in_size).select("a", "b").distinct()
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
