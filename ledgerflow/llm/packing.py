@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import pandas as pd
 import pyarrow as pa
@@ -22,6 +24,7 @@ from ledgerflow.workspace import load
 
 #: Ids of so many distinct words are remembered in a task (about 100 bytes each).
 REMEMBERED_WORDS = 400_000
+CLOSING = frozenset(".,;:!?")
 #: Rests packed together in one task; each such group leaves a few windows part full.
 RESTS_PER_GROUP = 50_000
 
@@ -29,7 +32,8 @@ RESTS_PER_GROUP = 50_000
 class WordIds(dict):
     """Token ids of a word as little-endian unsigned 32-bit bytes, encoded when first met.
 
-    Holds for tokenizers that drop white space, so that a text's ids are those of its words.
+    Holds for byte-level tokenizers that lower-case, drop white space and split words from marks, so
+    that a text's ids are those of its words.
     """
 
     def __init__(self, definition: str):
@@ -37,14 +41,29 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
 
+        # Byte-level vocabularies write each byte as a printable character: itself, or the next one from U+0100.
+        kept = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self.printable = dict(zip((b for b in range(256) if b not in kept), range(256, 512), strict=False))
+
     def of_text(self, text: str) -> bytes:
-        words = text.encode().split()
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        if missing := [w for w in set(words) if w not in self]:
-            for word, found in zip(missing, self.tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False), strict=True):
-                self[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-        return b"".join(map(self.__getitem__, words))
+        raw = text.encode()
+        # Letters count as lower case anyway; only the names of special tokens must stay as they are.
+        return b"".join(map(self.__getitem__, (raw if b"<|" in raw else raw.lower()).split()))
+
+    def __missing__(self, raw: bytes) -> bytes:
+        word = raw.decode()
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            # One pre-token already: it goes to the model as it is.
+            ids = [t.id for t in self.tokenizer.model.tokenize(raw.decode("latin-1").translate(self.printable))]
+        elif word[-1] in CLOSING and word[:-1].isalpha():
+            self[raw] = out = self[word[:-1].encode()] + self[word[-1].encode()]
+            return out
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self[raw] = out = array("I", ids).tobytes()
+        return out
 
 
 class OpenWindows:
