@@ -49,6 +49,7 @@ class PieceTable:
                 ids.append(i)
                 scores.append(by.get_score(i))
         self.unknown = by.unk_id()
+        self.marks = {p: np.int32(i).tobytes() for p, i in zip(pieces, ids, strict=True) if p in CLOSING}
         self.joined = {p[i : i + 2] for p in pieces for i in range(len(p) - 1)}
         self.powers = BASE ** np.arange(max(map(len, pieces)) + 1, dtype=np.uint64)
         keys = np.array([self._prefixes(_codes([p]))[0, -1] for p in pieces])
@@ -118,20 +119,20 @@ class PieceTable:
     def learn(self, words: set[str]) -> None:
         """Encode words, those of equal length together."""
         # No piece joins most marks to the letter before them: such a word is its stem and the mark.
-        ended = [w for w in words if w[-1] in CLOSING and len(w) > 2 and w[-2:] not in self.joined]
-        stems = {w[:-1] for w in ended} | {w[-1] for w in ended}
+        ended = [w for w in words if w[-1] in self.marks and len(w) > 2 and w[-2:] not in self.joined]
         by_length = defaultdict(list)
-        for word in words.difference(ended) | set(filterfalse(self.ids.__contains__, stems)):
-            by_length[len(word)].append(word)
-        for length, equal in by_length.items():
+        for word in words.difference(ended) | set(filterfalse(self.ids.__contains__, {w[:-1] for w in ended})):
+            by_length[len(word), word[0] == SPACE].append(word)
+        for (length, _), equal in by_length.items():
             step = max(1, 400_000 // length)
             for i in range(0, len(equal), step):
                 self._encode_equal(equal[i : i + step])
         for word in ended:
-            self.ids[word] = self.ids[word[:-1]] + self.ids[word[-1]]
+            self.ids[word] = self.ids[word[:-1]] + self.marks[word[-1]]
 
     def _encode_equal(self, words: list[str]) -> None:
-        prefixes = self._prefixes(_codes(words))
+        whole = words if words[0][0] == SPACE else list(map(SPACE.__add__, words))
+        prefixes = self._prefixes(_codes(whole))
         for rows, bounds in (self._viterbi if self.unigram else self._merged)(prefixes):
             at, score = self._find(prefixes[rows], bounds[:, :-1], bounds[:, 1:])
             known, ids = np.isfinite(score), self.piece_ids[at]
@@ -139,10 +140,10 @@ class PieceTable:
             for i, r in enumerate(rows.tolist()):
                 self.ids[words[r]] = packed[i * size : (i + 1) * size]
             for j in np.flatnonzero(~known.all(axis=1)).tolist():
-                word, path = words[rows[j]], bounds[j].tolist()
+                word, path = whole[rows[j]], bounds[j].tolist()
                 parts = zip(known[j].tolist(), ids[j].tolist(), path, path[1:], strict=False)
                 own = [x for k, i, a, b in parts for x in ([i] if k else self._bytes(word[a:b]))]
-                self.ids[word] = np.array(own, np.int32).tobytes()
+                self.ids[words[rows[j]]] = np.array(own, np.int32).tobytes()
 
     def _bytes(self, text: str) -> list[int]:
         return [self.fallback[b] for b in text.encode()] if self.fallback else [self.unknown]
@@ -165,9 +166,14 @@ def _codes(words: list[str]) -> np.ndarray:
 
 
 def _words(text: str) -> list[str]:
-    """Words with the spaces before them; no piece reaches over a word's end."""
+    """Words with the spaces before them; no piece reaches over a word's end.
+
+    A word without a mark for space stands for itself after one space.
+    """
     if not text:
         return []
+    if "  " not in text and text[0] != " " and text[-1] != " " and SPACE not in text:
+        return text.split(" ")
     marked = SPACE + text.replace(" ", SPACE)
     return re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+$", marked)
 
