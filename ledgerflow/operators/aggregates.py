@@ -118,6 +118,8 @@ def dense_rank_desc(df: DataFrame, keys: list[str], value: str, name: str = "den
     it is a running count over the distinct (group, value) pairs in descending
     order, computed with :func:`running_count` and joined back.
     """
+    # Sums of doubles can differ between two runs: rank and join the same saved values.
+    df = df.checkpoint()
     distinct = df.where(F.col(value).isNotNull()).select(*keys, value).distinct().withColumn("_one", F.lit(1)).checkpoint()
     ranks = running_count(distinct, keys, value, "_one", descending=True).select(
         *keys, value, F.col("_cum").cast("int").alias(name)

@@ -22,7 +22,7 @@ def column_null_profile(df: DataFrame) -> DataFrame:
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
         aggs.append(F.count_distinct(c).alias(f"d{i}"))
         if isinstance(f.dataType, StringType):
-            aggs.append(F.count_if(c.isNotNull() & ((c != F.trim(c)) | (c == ""))).alias(f"p{i}"))
+            aggs.append(F.count_if(c.isNotNull() & (c.rlike(r"\A\s|\s\z") | (c == ""))).alias(f"p{i}"))
     wide = spread(df).agg(*aggs)
     entries = [
         F.struct(

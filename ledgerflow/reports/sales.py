@@ -425,9 +425,9 @@ def approx_revenue_quantiles_by_category(spark: SparkSession, data_dir: str) ->
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct sale Ids (HyperLogLog++, 1% relative standard error) and the exact row count."""
+    """Estimated distinct sale Ids (HyperLogLog++, 0.4% relative standard error) and the exact row count."""
     return records(spark, data_dir).agg(
-        F.approx_count_distinct("Id", 0.01).cast("double").alias("distinct_ids"),
+        F.approx_count_distinct("Id", 0.004).cast("double").alias("distinct_ids"),
         F.count("*").alias("total_rows"),
     )
 

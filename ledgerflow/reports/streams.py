@@ -1,7 +1,7 @@
 """Streaming reports: each streams one whole table through a streaming job and returns its result.
 
-The table is read as a file stream (``files_per_trigger`` files per
-micro-batch), with a fresh checkpoint and sink under ``spark.checkpoint.dir``.
+The table is read as a file stream, all files that are there in one micro-batch,
+with a fresh checkpoint and sink under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from ledgerflow.workspace import load, new_run_dir, table_path
 
 def _source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     schema = load(spark, data_dir, table).schema
-    return jobs.read_stream(spark, table_path(data_dir, table), schema, files_per_trigger=1)
+    return jobs.read_stream(spark, table_path(data_dir, table), schema)
 
 
 def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:
