@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
@@ -205,22 +205,31 @@ def _share_rare_shingle(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes of different components that may be similar.
 
     Documents with a long passage in common share sketch words without being
-    similar.  Of two similar sets, however, each has a shingle of the other among its
-    rarest, and the rarest ones of such documents are their own.
+    similar.  Ordered from rare to frequent, however, the first shingle that two
+    similar sets share leaves room behind it for all others that they must share.  In
+    the smaller set it comes early, where such a passage does not reach.
     """
     each = saved(sets.select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("key")), "near-rare")
     frequency = each.groupBy("key").agg(F.count(F.lit(1)).alias("df"))
     rarest = Window.partitionBy("node").orderBy("df", "key")
-    needed = F.ceil(F.col("n") * percent / 100)
+
+    def last_rank(size: str, other: str) -> Column:
+        """Last rank in a set of ``size`` shingles of the first one shared with a similar set of ``other``."""
+        return F.expr(f"{size} - ceil({percent} * ({size} + {other}) / {100 + percent}) + 1")
+
     rare = (
         each.join(frequency, "key").withColumn("rank", F.row_number().over(rarest))
-        .where(F.col("rank") <= F.col("n") - needed + 1).select("key", "node", "component", "n")
+        .where(F.expr(f"rank <= n - ceil({percent} * n / 100) + 1"))
+        .select("key", "node", "component", "n", "rank", (F.col("rank") <= last_rank("n", "n")).alias("early"))
+    )
+    left = saved(_split(saved(rare, "near-rarest")), "near-open")
+    smaller = left.where("early").drop("early").toDF("key", "a", "x", "n", "i")
+    larger = left.drop("early").toDF("key", "b", "y", "m", "j")
+    may_be_similar = (
+        F.expr(f"x != y and (n < m or n = m and a < b) and 100 * n >= {percent} * m")
+        & (F.col("i") <= last_rank("n", "m")) & (F.col("j") <= last_rank("m", "n"))
     )
-    rare = saved(rare, "near-rarest")
-    left = saved(_split(rare), "near-open")
-    one, two = left.toDF("key", "a", "x", "n"), left.toDF("key", "b", "y", "m")
-    near_in_size = (100 * F.col("n") >= percent * F.col("m")) & (100 * F.col("m") >= percent * F.col("n"))
-    return one.join(two, "key").where(F.expr("a < b and x != y") & near_in_size).select("a", "b").distinct()
+    return smaller.join(larger, "key").where(may_be_similar).select("a", "b").distinct()
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
