@@ -28,6 +28,8 @@ REMEMBERED_WORDS = 500_000
 BAND_RATIO = 1.5
 #: Shingles that an emitted sketch word should hold at least, if enough words do.
 FULL_WORD = 3
+#: Nodes with a frequent shingle in common that are compared with one of them at a time.
+HAND = 8
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -186,13 +188,20 @@ def _links(rows: DataFrame, sketches: DataFrame, nodes: DataFrame, shingle_words
         .groupBy("node").agg(F.max(F.struct("n", "hub")).getField("hub").alias("a")).select("a", F.col("node").alias("b"))
     )
     links = saved(check(closest).where("similar").select("a", "b"), "near-links")
-    grouped = saved(
-        held.join(components(links), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")),
-        "near-grouped",
-    )
-    open_ = _split(grouped).select("node", "component").distinct()
-    rest = _share_rare_shingle(table.join(open_, "node"), percent)
-    return links.unionByName(check(rest).where("similar").select("a", "b"))
+    grouped = saved(_grouped(held, links), "near-grouped")
+    rare = _rare_shingles(table.join(_split(grouped).select("node", "component").distinct(), "node"), percent)
+    # Then members of large groups with a few others each; this joins copies that differ too much from the hub.
+    more = saved(check(_dealt_pairs(rare)).where("similar").select("a", "b"), "near-links")
+    if not more.isEmpty():
+        links = links.unionByName(more)
+        rare = saved(_split(_grouped(rare.drop("component"), links)), "near-open")
+    # What is still apart is compared in full.
+    return links.unionByName(check(_open_pairs(rare, percent)).where("similar").select("a", "b"))
+
+
+def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the component that links have put each node in."""
+    return members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def _split(members: DataFrame) -> DataFrame:
@@ -201,8 +210,13 @@ def _split(members: DataFrame) -> DataFrame:
     return members.join(shared.select("key"), "key")
 
 
-def _share_rare_shingle(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes of different components that may be similar.
+def _last_rank(size: str, other: str, percent: int) -> Column:
+    """Last rank in a set of ``size`` shingles of the first one shared with a similar set of ``other``."""
+    return F.expr(f"{size} - ceil({percent} * ({size} + {other}) / {100 + percent}) + 1")
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles that may be the rarest one a node shares with a similar node of another component.
 
     Documents with a long passage in common share sketch words without being
     similar.  Ordered from rare to frequent, however, the first shingle that two
@@ -212,22 +226,29 @@ def _share_rare_shingle(sets: DataFrame, percent: int) -> DataFrame:
     each = saved(sets.select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("key")), "near-rare")
     frequency = each.groupBy("key").agg(F.count(F.lit(1)).alias("df"))
     rarest = Window.partitionBy("node").orderBy("df", "key")
-
-    def last_rank(size: str, other: str) -> Column:
-        """Last rank in a set of ``size`` shingles of the first one shared with a similar set of ``other``."""
-        return F.expr(f"{size} - ceil({percent} * ({size} + {other}) / {100 + percent}) + 1")
-
     rare = (
         each.join(frequency, "key").withColumn("rank", F.row_number().over(rarest))
         .where(F.expr(f"rank <= n - ceil({percent} * n / 100) + 1"))
-        .select("key", "node", "component", "n", "rank", (F.col("rank") <= last_rank("n", "n")).alias("early"))
+        .select("key", "node", "component", "n", "rank", (F.col("rank") <= _last_rank("n", "n", percent)).alias("early"))
     )
-    left = saved(_split(saved(rare, "near-rarest")), "near-open")
-    smaller = left.where("early").drop("early").toDF("key", "a", "x", "n", "i")
-    larger = left.drop("early").toDF("key", "b", "y", "m", "j")
+    return saved(_split(saved(rare, "near-rarest")), "near-open")
+
+
+def _dealt_pairs(rare: DataFrame) -> DataFrame:
+    """Pairs (a, b) from dealing the nodes of each frequent key into hands, each node with the first of its hand."""
+    sizes = rare.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > HAND)
+    dealt = rare.join(sizes, "key").select("key", "node", F.expr(f"pmod(xxhash64(node, key), ceil(size / {HAND}))").alias("hand"))
+    first = dealt.groupBy("key", "hand").agg(F.min("node").alias("a"))
+    return dealt.join(first, ["key", "hand"]).where("a != node").select("a", F.col("node").alias("b")).distinct()
+
+
+def _open_pairs(rare: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of nodes of different components that may be similar."""
+    smaller = rare.where("early").select("key", F.col("node").alias("a"), F.col("component").alias("x"), "n", F.col("rank").alias("i"))
+    larger = rare.select("key", F.col("node").alias("b"), F.col("component").alias("y"), F.col("n").alias("m"), F.col("rank").alias("j"))
     may_be_similar = (
         F.expr(f"x != y and (n < m or n = m and a < b) and 100 * n >= {percent} * m")
-        & (F.col("i") <= last_rank("n", "m")) & (F.col("j") <= last_rank("m", "n"))
+        & (F.col("i") <= _last_rank("n", "m", percent)) & (F.col("j") <= _last_rank("m", "n", percent))
     )
     return smaller.join(larger, "key").where(may_be_similar).select("a", "b").distinct()
 
