@@ -9,7 +9,8 @@ import pytest
 from ledgerflow.operators.projections import rename_columns
 from ledgerflow.plans.chain import overlaps, run_chain
 from ledgerflow.reports import sales
-from ledgerflow.sources.readers import read_csv_text, read_table
+from ledgerflow.plans.steps import StepFailedError, StepRegistry
+from ledgerflow.sources.readers import read_csv_na_tokens, read_csv_text, read_table
 from tests.fixtures import sales_small
 
 
@@ -40,6 +41,46 @@ def test_reordered_csv_headers_are_refused(spark, tmp_path):
         read_csv_text(spark, paths).collect()
     with pytest.raises(Exception, match="header"):
         read_table(spark, paths, "csv", schema="k int, v int").collect()
+    with pytest.raises(Exception, match="header"):
+        read_csv_na_tokens(spark, paths)
+
+
+@pytest.mark.parametrize("first,second", [("a b", "c"), ("c", "a b")])
+def test_json_files_of_different_layouts_keep_every_record(spark, tmp_path, first, second):
+    (tmp_path / f"{first}.json").write_text('[\n  {"k": 1, "v": "x"},\n  {"k": 2.5, "v": "y"}\n]\n')
+    (tmp_path / f"{second}.json").write_text('{"k": 3, "v": 7}\n\n{"k": 4}\n{"k": 5, "w": true}\n')
+    (tmp_path / "blank.json").write_text("\n")
+    rows = read_table(spark, [f"{tmp_path}/{n}.json" for n in (first, second, "blank")], "json")
+    found = sorted((r.k, r.v, r.w) for r in rows.select("k", "v", "w").collect())
+    assert found == [(1.0, "x", None), (2.5, "y", None), (3.0, "7", None), (4.0, None, None), (5.0, None, True)]
+
+
+def test_a_stopped_chain_resumes_from_its_stored_step(spark, tmp_path):
+    runs = []
+
+    def first(df):
+        runs.append("first")
+        return df.selectExpr("Product", "Revenue * 2 AS Revenue")
+
+    broken = True
+
+    def second(df):
+        return df.selectExpr("Product", "raise_error('stop') AS Revenue" if broken else "Revenue + 1 AS Revenue")
+
+    registry = StepRegistry()
+    registry.register("first", first, requires=("Product", "Revenue"))
+    registry.register("second", second, requires=("Product", "Revenue"))
+    source = f"{tmp_path}/src.parquet"
+    spark.createDataFrame([("p", 1.0), ("q", 2.0)], "Product string, Revenue double").write.parquet(source)
+    chain = {"steps": ["first", "second"], "destination": f"{tmp_path}/out", "registry": registry, "stage_root": f"{tmp_path}/stages"}
+    with pytest.raises(StepFailedError, match="second"):
+        run_chain(spark, source, **chain)
+    broken = False
+    done = run_chain(spark, source, **chain, resume_step=2).result
+    assert sorted(map(tuple, done.select("Product", "Revenue").collect())) == [("p", 3.0), ("q", 5.0)]
+    assert runs == ["first"]
+    with pytest.raises(ValueError, match="resume"):
+        run_chain(spark, source, **{**chain, "stage_root": None}, resume_step=2)
 
 
 def test_two_columns_cannot_take_one_name(spark):
