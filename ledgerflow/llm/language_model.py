@@ -235,7 +235,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 for i, text in zip(other.tolist(), (np.searchsorted(start, other, "right") - 1).tolist(), strict=True):
                     rare[text][tokens[i]] += 1
                 pairs = bloom.counts(bigram_hashes(by_word.hashes[codes]))
-                log = np.log10(_probabilities(pairs, np.concatenate([[0], count[:-1]]), count, whole))
+                # Every text follows an end, the first one too: the last word here is one.
+                log = np.log10(_probabilities(pairs, np.roll(count, 1), count, whole))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),

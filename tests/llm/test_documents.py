@@ -190,6 +190,11 @@ def test_model_beats_word_shares_on_held_out_text(spark):
     assert found[301].n_tokens == 3 and all(r.score <= 0 for r in found.values())
 
 
+def test_a_text_scores_the_same_in_any_position(spark):
+    docs = spark.createDataFrame([(i, ("a b", "b a")[i % 2]) for i in range(40)], "doc_id long, text string").repartition(3)
+    assert len({(r.text, round(r.score, 9)) for r in score_texts(docs, docs.doc_id >= 0).join(docs, "doc_id").collect()}) == 2
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup(none).count() == near_duplicate_groups(none).count() == remove_repeated_lines(none).count() == 0
