@@ -3,7 +3,9 @@
 Counts are quantised to steps of a logarithmic scale.  An n-gram at step ``s`` is
 entered in the filter once for each step up to ``s``, so its step is read back by
 probing until a probe fails; an n-gram never comes out lower than it went in.  The
-filter is built in segments, one task each, and its size follows the corpus.
+filter is built in segments, one task each, and its size follows the corpus.  A small
+filter is broadcast; for a larger one the n-grams of the texts go to the segments, and
+their counts come back.
 
 The probability of a word mixes its share of what follows the word before it with its
 share of all words.
@@ -19,6 +21,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +43,10 @@ TOKENS_PER_SEGMENT = 1 << 20
 GATHERED_TOKENS = 4_000_000
 REMEMBERED_WORDS = 500_000
 TEXTS_AT_ONCE = 1000
-#: Largest filter to broadcast; beyond it a higher ``min_bigram_count`` is needed.
-MAX_FILTER_BYTES = 1 << 30
+#: Largest filter to broadcast.
+BROADCAST_BYTES = 1 << 27
+#: Characters of text whose n-grams are looked up together in a filter that is not broadcast.
+CHUNK_CHARS = 1 << 24
 ODD = np.uint64(0x9E3779B97F4A7C15)
 END = b""
 
@@ -71,13 +76,28 @@ class BloomCounts:
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """Quantised counts (0: not held) of hashed n-grams."""
         segment, rest = _place(hashes, len(self.first))
-        steps, active = np.zeros(len(hashes), np.int32), np.flatnonzero(self.size[segment])
+        return MIDDLES[self.steps(segment, rest)]
+
+    def steps(self, segment: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """Steps of the entries with these places."""
+        steps, active = np.zeros(len(rest), np.uint8), np.flatnonzero(self.size[segment])
         while len(active):
             spots = _spots(rest[active], steps[active] + 1, self.size[segment[active]]) + self.first[segment[active]][:, None]
             held = ((self.bits[spots >> 3] >> (spots & 7).astype(np.uint8)) & 1).all(axis=1)
             active = active[held]
             steps[active] += 1
-        return MIDDLES[steps]
+        return steps
+
+
+@dataclass
+class FoundCounts:
+    """Counts that were looked up before: sorted ``hashes`` and the count of each."""
+
+    hashes: np.ndarray
+    found: np.ndarray
+
+    def counts(self, hashes: np.ndarray) -> np.ndarray:
+        return self.found[np.searchsorted(self.hashes, hashes)]
 
 
 def _place(hashes: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,9 +161,8 @@ def bigram_hashes(hashes: np.ndarray) -> np.ndarray:
     return _mix(before * ODD + hashes)
 
 
-def build_filter(texts: DataFrame, counts: DataFrame, total: int, min_bigram_count: int = MIN_BIGRAM_COUNT) -> BloomCounts:
-    """Filter of the words in ``counts`` (term, n) and the bigrams of ``texts`` seen often enough."""
-    segments = total // TOKENS_PER_SEGMENT + 1
+def build_filter(texts: DataFrame, counts: DataFrame, segments: int, min_bigram_count: int = MIN_BIGRAM_COUNT) -> DataFrame:
+    """Filter segments (segment, bits) of the words in ``counts`` (term, n) and the bigrams of ``texts`` seen often enough."""
     parts = "segment long, words boolean, rests binary, counts binary"
 
     def packed(hashes: np.ndarray, n: np.ndarray, is_word: bool) -> pa.RecordBatch:
@@ -186,16 +205,78 @@ def build_filter(texts: DataFrame, counts: DataFrame, total: int, min_bigram_cou
         return pd.DataFrame({"segment": [key[0]], "bits": [_segment_bits(np.concatenate(rests), np.concatenate(sizes)).tobytes()]})
 
     entries = texts.mapInArrow(bigrams, parts).unionByName(counts.select("term", "n").mapInArrow(single, parts))
-    built = saved(entries.groupBy("segment").applyInPandas(fill, "segment long, bits binary"), "bloom-segments")
-    size = built.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
-    if size > MAX_FILTER_BYTES:
-        raise ValueError(f"the filter takes {size} bytes, more than {MAX_FILTER_BYTES}: raise min_bigram_count")
+    return saved(entries.groupBy("segment").applyInPandas(fill, "segment long, bits binary"), "bloom-segments")
+
+
+def _joined(built: DataFrame, segments: int) -> BloomCounts:
+    """The whole filter, for a broadcast."""
     by_segment = {r["segment"]: r["bits"] for r in built.toLocalIterator()}
     sizes = np.array([len(by_segment.get(i, b"")) for i in range(segments)], np.int64)
     joined = np.frombuffer(b"".join(by_segment.get(i, b"") for i in range(segments)), np.uint8)
     return BloomCounts(joined, 8 * (sizes.cumsum() - sizes), 8 * sizes)
 
 
+def _chunked(rows: DataFrame) -> DataFrame:
+    """``rows`` (row_key, id, text) with the chunk of about ``CHUNK_CHARS`` characters that each belongs to."""
+
+    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, size = None, 0
+        for batch in batches:
+            chunks = []
+            for key, chars in zip(batch.column(0).to_pylist(), pc.utf8_length(batch.column(2)).to_pylist(), strict=True):
+                if current is None or size + (chars or 0) > CHUNK_CHARS:
+                    current, size = key, 0
+                size += chars or 0
+                chunks.append(current)
+            yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), *batch.columns], ["chunk", "row_key", "id", "text"])
+
+    id_type = rows.schema["id"].dataType.simpleString()
+    return saved(rows.mapInArrow(chunk, f"chunk long, row_key long, id {id_type}, text string"), "text-chunks")
+
+
+def _looked_up(chunks: DataFrame, built: DataFrame, segments: int) -> DataFrame:
+    """Steps of all n-grams of each chunk, as (chunk, hashes, steps) for each segment that holds some of them."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_word, found, current = WordCodes(), [], None
+
+        def out() -> pa.RecordBatch:
+            hashes = np.unique(np.concatenate(found))
+            segment, _ = _place(hashes, segments)
+            order = np.argsort(segment, kind="stable")
+            held, first = np.unique(segment[order], return_index=True)
+            parts = [part.tobytes() for part in np.split(hashes[order], first[1:])]
+            return pa.RecordBatch.from_arrays([pa.array([current] * len(held), pa.int64()), pa.array(held, pa.int64()), pa.array(parts, pa.binary())], ["chunk", "segment", "hashes"])
+
+        for batch in batches:
+            chunk = batch.column(0).to_numpy()
+            starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
+            for start, end in zip(starts, [*starts[1:], len(chunk)], strict=False):
+                if found and chunk[start] != current:
+                    yield out()
+                    found = []
+                current = int(chunk[start])
+                for at in range(start, end, TEXTS_AT_ONCE):
+                    texts = batch.column(1)[at : min(at + TEXTS_AT_ONCE, end)].to_pylist()
+                    codes = by_word.of([w for t in texts for w in _words(t or "")])
+                    hashes = by_word.hashes[codes]
+                    found.append(np.unique(np.concatenate([hashes, bigram_hashes(hashes)])))
+        if found:
+            yield out()
+
+    def answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
+        bits = np.frombuffer(b"".join(segment.column("bits").to_pylist()), np.uint8)
+        held = BloomCounts(bits, np.zeros(1, np.int64), np.array([8 * len(bits)]))
+        steps = []
+        for hashes in asked.column("hashes"):
+            _, rest = _place(np.frombuffer(hashes.as_py(), np.uint64), segments)
+            steps.append(held.steps(np.zeros(len(rest), np.int64), rest).tobytes())
+        return pa.table({"chunk": asked.column("chunk"), "hashes": asked.column("hashes"), "steps": pa.array(steps, pa.binary())})
+
+    asked = chunks.select("chunk", "text").mapInArrow(ask, "chunk long, segment long, hashes binary")
+    return asked.groupBy("segment").cogroup(built.groupBy("segment")).applyInArrow(answer, "chunk long, hashes binary, steps binary")
+
+
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", min_bigram_count: int = MIN_BIGRAM_COUNT) -> DataFrame:
     """Log10 probability of every whole text, learned from the rows where ``training`` holds.
 
@@ -212,10 +293,11 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     whole = total + PRIOR * (distinct + 1)
     share = F.log10((F.coalesce("n", F.lit(0)) + PRIOR) / whole)
     frequent = context.broadcast(frequent_values(counts.withColumn("share", share), "share"))
-    model = context.broadcast(build_filter(seen, counts, total, min_bigram_count))
+    segments = total // TOKENS_PER_SEGMENT + 1
+    built = build_filter(seen, counts, segments, min_bigram_count)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bloom, shares = model.value, frequent.value
+    def score(batches: Iterator[pa.RecordBatch], bloom: BloomCounts | FoundCounts) -> Iterator[pa.RecordBatch]:
+        shares = frequent.value
 
         def describe(words: list[bytes], hashes: np.ndarray) -> list[np.ndarray]:
             return [np.array([shares.get(w.decode(), np.nan) for w in words]), bloom.counts(hashes)]
@@ -249,10 +331,21 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.monotonically_increasing_id().alias("row_key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    scored = saved(
-        rows.mapInArrow(score, f"row_key long, id {id_type}, n_tokens long, known double, rare {RARE_SQL}, score double"),
-        "text-scores",
-    )
+    columns = f"row_key long, id {id_type}, n_tokens long, known double, rare {RARE_SQL}, score double"
+    if (built.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) <= BROADCAST_BYTES:
+        model = context.broadcast(_joined(built, segments))
+        scored = rows.mapInArrow(lambda batches: score(batches, model.value), columns)
+    else:
+
+        def score_chunk(texts: pa.Table, found: pa.Table) -> pa.Table:
+            hashes, steps = (np.frombuffer(b"".join(found.column(c).to_pylist()), t) for c, t in (("hashes", np.uint64), ("steps", np.uint8)))
+            order = np.argsort(hashes)
+            counts = FoundCounts(hashes[order], MIDDLES[steps[order]])
+            return pa.Table.from_batches(score(texts.select(["row_key", "id", "text"]).to_batches(), counts))
+
+        chunks = _chunked(rows)
+        scored = chunks.groupBy("chunk").cogroup(_looked_up(chunks, built, segments).groupBy("chunk")).applyInArrow(score_chunk, columns)
+    scored = saved(scored, "text-scores")
     # ``n`` is the frequency in the document, ``seen`` the one in training.
     rare_share = F.log10((F.coalesce("seen", F.lit(0)) + PRIOR) / whole)
     sums = {"others": F.col("n") * rare_share, "unknown": F.when(F.col("seen").isNull(), F.col("n")).otherwise(0)}

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from ledgerflow.llm import language_model
 from ledgerflow.llm.exact_dedup import exact_dedup
 from ledgerflow.llm.language_id import learn_languages, predict_language
 from ledgerflow.llm.language_model import score_texts
@@ -195,6 +196,17 @@ def test_a_text_scores_the_same_in_any_position(spark):
     assert len({(r.text, round(r.score, 9)) for r in score_texts(docs, docs.doc_id >= 0).join(docs, "doc_id").collect()}) == 2
 
 
+def test_scores_do_not_depend_on_how_the_filter_is_read(docs, monkeypatch):
+    def scores() -> list[tuple]:
+        return sorted((r.doc_id or -1, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in score_texts(docs, docs.doc_id % 3 != 0).collect())
+
+    monkeypatch.setattr(language_model, "TOKENS_PER_SEGMENT", 1000)
+    whole = scores()
+    monkeypatch.setattr(language_model, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(language_model, "CHUNK_CHARS", 5000)
+    assert scores() == whole
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup(none).count() == near_duplicate_groups(none).count() == remove_repeated_lines(none).count() == 0
