@@ -36,7 +36,7 @@ PRIOR = 0.1
 BIGRAM_WEIGHT = 0.2
 #: Ratio between neighbouring steps of the count scale.
 STEP = 1.5
-MIN_BIGRAM_COUNT = 2
+MIN_BIGRAM_COUNT = 1
 BITS_PER_ENTRY = 10
 PROBES = 5
 TOKENS_PER_SEGMENT = 1 << 20

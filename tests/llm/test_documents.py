@@ -207,6 +207,12 @@ def test_scores_do_not_depend_on_how_the_filter_is_read(docs, monkeypatch):
     assert scores() == whole
 
 
+def test_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "one two three four"), (3, "four three two one")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score_texts(docs, docs.doc_id == 1).collect()}
+    assert found[2] > found[3] + 1
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup(none).count() == near_duplicate_groups(none).count() == remove_repeated_lines(none).count() == 0
