@@ -1,30 +1,44 @@
 """Removal of passages that earlier documents, or earlier lines, already hold.
 
-A passage is a run of whole lines.  Over the hashes of a document's lines slides a
+Whole lines go first, then passages that begin or end within a line.
+
+For whole lines, a passage is a run of lines.  Over the hashes of a document's lines slides a
 window that is just long enough to hold ``min_words`` words; its smallest hash is a
 fingerprint.  Equal passages have equal windows and so share fingerprints, which
 are few.  Where a fingerprint recurs, the match is extended to the lines before and
 after it, by comparing the windows around it, and all but the first occurrence of
 the run are deleted.
+
+In the text that is left, the same is done with words: the smallest hash of a few
+neighbouring words in each window of ``min_words`` words is its fingerprint.  Around
+fingerprints that recur, all windows are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import one_row_per_id, saved
 from ledgerflow.workspace import load
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: A word with the white space before it, or white space at the end.
+PIECE = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+$"
+#: Neighbouring words that are hashed together for a fingerprint.
+SHINGLE_WORDS = 8
+#: Bits of a fingerprint that hold its place: enough for 67 million words in a text.
+PLACE_BITS = 26
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Delete repeated runs of lines that hold at least ``min_words`` words together.
+    """Delete repeated passages of at least ``min_words`` words, whole lines first.
 
-    Returns ``id_col``, ``text_col`` without the deleted lines, n_lines, n_removed and
-    removed, the deleted runs as structs of first and last line number (from 0).  The
-    occurrence in the document with the smallest id, nearest its beginning, stays.
+    Returns ``id_col``, ``text_col`` without the passages, n_lines, n_removed, removed,
+    the deleted runs of lines as structs of first and last line number (from 0), and
+    cut, the same for words deleted from the lines that were left.  The occurrence in the document with the smallest id, nearest its beginning, stays.
     Lines without words don't count; those inside a deleted run go with it.
 
     A NULL text stays NULL with no lines.  Rows with a NULL id are left out; a
@@ -79,19 +93,94 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "d
     )
     runs = F.coalesce("removed", F.expr("array()").cast("array<struct<first: int, last: int>>"))
     split = rows.join(removed, "id", "left").select("id", "text", F.split("text", "\n").alias("lines"), runs.alias("removed"))
-    between = F.expr(
-        "flatten(transform(sequence(0, size(removed)), k -> slice(lines,"
-        " if(k = 0, 0, removed[k - 1].last + 1) + 1,"
-        " if(k = size(removed), size(lines), removed[k].first) - if(k = 0, 0, removed[k - 1].last + 1))))"
-    )
     n_removed = F.aggregate("removed", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
-    return split.select(
-        F.col("id").alias(id_col),
-        F.when(F.size("removed") == 0, F.col("text")).otherwise(F.array_join(between, "\n")).alias(text_col),
-        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), n_removed.alias("n_removed"), "removed",
+    by_lines = saved(
+        split.select(
+            "id", F.when(F.size("removed") == 0, F.col("text")).otherwise(F.array_join(_without("lines", "removed"), "\n")).alias("text"),
+            F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), n_removed.alias("n_removed"), "removed",
+        ),
+        "line-texts",
+    )
+    cut = by_lines.join(_repeated_words(by_lines.select("id", "text"), min_words), "id", "left")
+    pieces = cut.withColumn("pieces", F.when(F.col("cut").isNotNull(), F.regexp_extract_all("text", F.lit(PIECE), F.lit(0))))
+    left = F.array_join(_without("pieces", "cut"), "")
+    left = F.when(F.col("cut")[0]["first"] == 0, F.regexp_replace(left, r"^[\x20\x09-\x0D]+", "")).otherwise(left)
+    return pieces.select(
+        F.col("id").alias(id_col), F.when(F.col("cut").isNull(), F.col("text")).otherwise(left).alias(text_col),
+        "n_lines", "n_removed", "removed", F.coalesce("cut", F.expr("array()").cast("array<struct<first: int, last: int>>")).alias("cut"),
+    )
+
+
+def _without(parts: str, runs: str) -> Column:
+    """The array ``parts`` without the runs from first to last."""
+    return F.expr(
+        f"flatten(transform(sequence(0, size({runs})), k -> slice({parts},"
+        f" if(k = 0, 0, {runs}[k - 1].last + 1) + 1,"
+        f" if(k = size({runs}), size({parts}), {runs}[k].first) - if(k = 0, 0, {runs}[k - 1].last + 1))))"
+    )
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once a row, not for each element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _repeated_words(rows: DataFrame, min_words: int) -> DataFrame:
+    """Runs of words (id, cut) that repeat ``min_words`` or more words of an earlier place in ``rows`` (id, text)."""
+    size = min(SHINGLE_WORDS, min_words)
+    reach = min_words - size
+    long_enough = rows.where(F.regexp_count("text", F.lit(WORD)) >= min_words)
+    hashes = F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    place = (1 << PLACE_BITS) - 1
+
+    def smallest(keys: Column) -> Column:
+        return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(keys) - reach), lambda i: F.array_min(F.slice(keys, i, reach + 1))))
+
+    def shingles(words: Column) -> Column:
+        # The upper bits are the hash, the lower ones its place, so equal passages agree on the smallest.
+        each = F.transform(
+            F.sequence(F.lit(0), F.size(words) - size),
+            lambda i: F.xxhash64(F.slice(words, i + 1, size)).bitwiseAND(F.lit(~place)).bitwiseOR(i.cast("long")),
+        )
+        return _once(each, smallest)
+
+    prints = saved(
+        long_enough.select("id", F.explode(_once(hashes, shingles)).alias("print"))
+        .select("id", F.shiftright("print", PLACE_BITS).alias("key"), F.col("print").bitwiseAND(F.lit(place)).cast("int").alias("at")),
+        "word-fingerprints",
+    )
+    recurring = prints.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    marks = prints.join(recurring, "key").groupBy("id").agg(F.collect_list("at").alias("marks"))
+
+    def windows(words: Column) -> Column:
+        last = F.size(words) - min_words
+        starts = F.flatten(F.transform("marks", lambda at: F.sequence(F.greatest(at - reach, F.lit(0)), F.least(at, last))))
+        return F.transform(
+            F.array_distinct(starts),
+            lambda i: _once(F.slice(words, i + 1, min_words), lambda w: F.struct(i.alias("start"), F.xxhash64(w).alias("content"), F.xxhash64(F.lit("check"), w).alias("check"))),
+        )
+
+    near = saved(long_enough.join(marks, "id").select("id", F.inline(_once(hashes, windows))), "word-windows")
+    first = saved(
+        near.groupBy("content", "check").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
+        "word-first",
+    )
+    # As with lines, an overlapping repeat leaves the first occurrence whole.
+    end_of_first = F.when(F.col("first.id") == F.col("id"), F.col("first.start") + min_words).otherwise(F.col("start"))
+    repeats = (
+        near.join(first, ["content", "check"]).where("first.id != id or first.start != start")
+        .select("id", F.greatest("start", end_of_first).alias("from"), (F.col("start") + min_words).alias("to"))
+    )
+    in_order = Window.partitionBy("id").orderBy("from", "to")
+    before = F.max("to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        repeats.withColumn("opens", F.coalesce(F.col("from") > before, F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("opens").over(in_order))
+        .groupBy("id", "run").agg(F.min("from").alias("first"), (F.max("to") - 1).alias("last"))
+        .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("cut"))
     )
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without passages of 50 or more words that an earlier line already holds."""
+    """All documents without passages of 50 or more words that an earlier place already holds."""
     return remove_repeated_lines(load(spark, data_dir, "documents"))

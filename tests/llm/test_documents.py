@@ -138,6 +138,16 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert found[5].text is None and found[6].text == ""
 
 
+def test_repeated_passages_within_lines_go(spark):
+    passage = " ".join(f"w{i}" for i in range(50))
+    rows = [
+        (1, f"left {passage} right"), (2, f"first\nother  {passage} more\nlast "), (3, f"{passage} tail"),
+        (4, f"x {passage[:-4]} y"), (5, f"a {passage.replace('w', 'v')} b {passage.replace('w', 'v')} c"),
+    ]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "first\nother more\nlast ", 3: "tail", 4: rows[3][1], 5: rows[4][1].split(" b ")[0] + " b c"}
+
+
 def test_pieces_equal_the_library_and_decode(docs):
     model = vocabulary("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=model)
