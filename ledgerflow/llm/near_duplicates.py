@@ -68,20 +68,14 @@ class Shingles(dict):
 
 def bands(size: int, percent: int) -> list[tuple[int, int]]:
     """First size and number of sketch words of each band in which a set of ``size`` shingles is compared."""
-    first, last = 1, 1
-    while True:
-        following = max(first + 1, int(first * BAND_RATIO))
-        if size < following:
-            break
-        last, first = first, following
-    found = [first]
-    if first > 1 and size * percent <= (first - 1) * 100:  # a set of the band below may be similar
-        found.append(last)
-    out = []
-    for start in found:
-        largest = (max(start + 1, int(start * BAND_RATIO)) - 1) * 100 // percent
-        out.append((start, most_different(largest, percent) + 1))
-    return out
+    out, start = [], 1
+    while start <= size:
+        following = max(start + 1, int(start * BAND_RATIO))
+        largest = (following - 1) * 100 // percent
+        if size <= largest:  # the set's own band, or one below that may hold a similar set
+            out.append((start, most_different(largest, percent) + 1))
+        start = following
+    return out[::-1]
 
 
 def most_different(size: int, percent: int) -> int:

@@ -16,7 +16,7 @@ from ledgerflow.llm.exact_dedup import exact_dedup
 from ledgerflow.llm.language_id import learn_languages, predict_language
 from ledgerflow.llm.language_model import score_texts
 from ledgerflow.llm.line_dedup import remove_repeated_lines
-from ledgerflow.llm.near_duplicates import near_duplicate_groups
+from ledgerflow.llm.near_duplicates import bands, near_duplicate_groups
 from ledgerflow.llm.packing import best_fit_decreasing, pack_documents
 from ledgerflow.llm.sentence_pieces import PieceTable, decode_ids, encode_texts
 from ledgerflow.llm.token_counts import token_counts
@@ -120,6 +120,13 @@ def test_near_duplicate_groups(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_sizes_of_similar_sets_share_a_band():
+    for percent in (30, 50, 60, 85):
+        for size in range(1, 200):
+            own = set(bands(size, percent))
+            assert all(own & set(bands(smaller, percent)) for smaller in range(-(-size * percent // 100), size))
+
+
 def test_repeated_passages_go_and_the_first_stays(spark):
     passage = [" ".join(f"w{i}{j}" for j in range(30)) for i in range(2)]
     rows = [
