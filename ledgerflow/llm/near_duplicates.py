@@ -4,9 +4,13 @@ Each set is hashed into a sketch of 64-bit words: a shingle belongs to one word
 XORs its hash into it.  Shingles that two sets share cancel out, so the number of
 words in which their sketches differ is at most the size of the sets' symmetric
 difference.  Similar sets differ in fewer shingles than the sketch has words;
-some word must therefore be equal, and joining on single words finds every
-similar pair.  Sets are compared within bands of similar size, as the number of
-words follows the size.  The exact similarity is then checked on the shingles.
+some word must therefore be equal.  Sets are compared within bands of similar size, as
+the number of words follows the size.
+
+Joining on single words pairs each set with one other that shares its words, and tells
+which sets may have further similar ones.  Those pairs come from a join on rare shingles,
+since texts with a long passage in common share words without being similar.  The exact
+similarity of every pair is checked on the shingles.
 """
 
 from __future__ import annotations
