@@ -47,6 +47,13 @@ def integer_text(c: Column | str, type_name: str = "int") -> Column:
     )
 
 
+def whole_number_text(c: Column | str) -> Column:
+    """A decimal literal without a fraction (``3``, ``3.0``, ``3e2``) as bigint; NULL for other text or beyond 64 bits."""
+    t = F.trim(_col(c))
+    exact = F.when(t.rlike(DECIMAL_LITERAL), t.try_cast("decimal(38,18)"))
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+
+
 def digits_bigint(c: Column | str) -> Column:
     """Unsigned digit text within the signed 64-bit range as bigint (leading zeros ignored)."""
     t = F.trim(_col(c))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sources import landing
+from ledgerflow.sources.folders import load_folders
 from ledgerflow.sources.json_bodies import records as json_records
 from ledgerflow.sources.json_bodies import with_layout
-from ledgerflow.workspace import load
+from ledgerflow.workspace import load, new_run_dir
 
 _FOLDER = "regexp_replace(folder, '/$', '')"
 _SUFFIX = "CASE WHEN contains(name, '.') THEN lower(split_part(name, '.', -1)) END"
@@ -213,3 +214,9 @@ def json_rejected_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return laid.join(files, "file_id", "left").select(
         "doc_id", "file_id", "folder", "name", "layout", F.length("body").cast("int").alias("body_chars")
     )
+
+
+def folder_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales from every landing folder, each read in its chosen format and by each file's own header."""
+    tables = [load(spark, data_dir, name) for name in ("landed_files", "csv_docs", "json_docs", "revenue_records")]
+    return load_folders(*tables, new_run_dir(spark, "folder_load")).rows

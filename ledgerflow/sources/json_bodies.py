@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.functions.numeric import decimal_text
 from ledgerflow.operators.parallelism import spread
@@ -35,18 +36,22 @@ RECORD_FIELDS = (
     ("Shipping", "struct<Carrier:string,Days:bigint>"),
 )
 
+_END = "\u241Eend of text"
+
 _NUMBER_TYPES = r"^(BIGINT|DOUBLE|DECIMAL.*|FLOAT|INT|SMALLINT|TINYINT)$"
 
 
 def parse_whole(text: Column) -> Column:
     """The single JSON value the whole text holds, as VARIANT, else NULL.
 
-    ``try_parse_json`` stops after the first value, so the text is wrapped in
-    brackets: two values side by side, or a truncated one, then fail to parse.
+    ``try_parse_json`` stops after the first value, so the text is wrapped in an
+    array that ends with a mark: two values side by side or a truncated one then
+    fail to parse, and text that closes the array early leaves the mark unread.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == 1, F.element_at(items, 1))
+    whole = (F.size(items) == 2) & (F.try_variant_get(F.try_element_at(items, F.lit(2)), "$", "string") == _END)
+    return F.when(whole, F.try_element_at(items, F.lit(1)))
 
 
 def as_object(v: Column) -> Column:
@@ -171,7 +176,11 @@ def field_value(rec: Column, name: str, type_name: str) -> Column:
             F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(v, "$", "double"))
             .when(kind == "STRING", decimal_text(F.try_variant_get(v, "$", "string")))
         )
-    return F.try_variant_get(v, "$", type_name)
+    if type_name == "array<string>":
+        return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(v, "$", type_name))
+    inner = StructType.fromDDL(type_name.removeprefix("struct<").removesuffix(">"))
+    fields = [field_value(as_object(v), f.name, f.dataType.simpleString()).alias(f.name) for f in inner]
+    return F.when(as_object(v).isNotNull(), F.struct(*fields))
 
 
 def records(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

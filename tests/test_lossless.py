@@ -10,6 +10,8 @@ from ledgerflow.operators.projections import rename_columns
 from ledgerflow.plans.chain import overlaps, run_chain
 from ledgerflow.reports import sales
 from ledgerflow.plans.steps import StepFailedError, StepRegistry
+from ledgerflow.sources.json_bodies import records as json_records
+from ledgerflow.sources.json_bodies import with_layout
 from ledgerflow.sources.readers import read_csv_na_tokens, read_csv_text, read_table
 from tests.fixtures import sales_small
 
@@ -94,3 +96,17 @@ def test_every_manufacturer_gets_a_rank(spark, tmp_path):
     table.write.parquet(f"{tmp_path}/revenue_records.parquet")
     ranks = [r.dense_rank for r in sales.manufacturer_yearly_rank(spark, str(tmp_path)).collect()]
     assert len(ranks) == 40 and None not in ranks
+
+
+def test_json_bodies_are_judged_by_their_whole_text(spark):
+    """Bodies made up for the test, some damaged on purpose."""
+    bodies = ['{"Id":1}] junk', '{"Id":1},"x"] junk', '{"Id":1}', '[{"Id":1}]]', '{"Id":1}\n{"Id":2}', '{"Id":1', '"text"']
+    table = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string")
+    assert [r.layout for r in with_layout(table).orderBy("doc_id").collect()] == ["invalid", "invalid", "object", "invalid", "lines", "invalid", "invalid"]
+
+
+def test_json_fields_of_another_type_are_null(spark):
+    body = '[{"Tags":[1,2],"Shipping":{"Carrier":"x","Days":"3"}},{"Tags":["a"],"Shipping":[1]},{"Tags":[],"Shipping":{"Days":3}}]'
+    found = json_records(spark.createDataFrame([(1, body)], "doc_id long, body string")).orderBy("record_label").collect()
+    assert [r.Tags for r in found] == [None, ["a"], []]
+    assert [r.Shipping and tuple(r.Shipping) for r in found] == [("x", None), None, (None, 3)]
