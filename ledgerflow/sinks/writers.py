@@ -77,6 +77,12 @@ def write_table(
     return path
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write to the folder ran to its end, by the marker that Spark leaves then."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_written(
     spark: SparkSession, path: str, fmt: str, schema: StructType | None = None
 ) -> DataFrame:
