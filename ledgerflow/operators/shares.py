@@ -33,16 +33,19 @@ def estimated_bytes(df: DataFrame, key: str | list[str], per_row: int = 48) -> i
     return int(row["n"]) * per_row + int(row["chars"]) * 2
 
 
-def estimated_group_bytes(df: DataFrame, keys: list[str], per_row: int = 48) -> dict[str, int]:
+def estimated_group_bytes(df: DataFrame, keys: list[str], per_row: int = 48, within: tuple[str, ...] = ()) -> dict[str, int]:
     """Estimated size of a one-row-per-value table for each of ``keys``, from a single pass over ``df``.
 
+    Values are told apart together with those of the columns ``within``.
+
     Distinct values are estimated with HyperLogLog (5% error is plenty for a
     threshold); key text length is averaged.  The scan reads only the key
     columns.
     """
     aggs = []
     for i, k in enumerate(keys):
-        aggs.append(F.approx_count_distinct(F.col(k), 0.05).alias(f"d{i}"))
+        value = F.struct(*within, k) if within else F.col(k)
+        aggs.append(F.approx_count_distinct(value, 0.05).alias(f"d{i}"))
         aggs.append(F.coalesce(F.avg(F.length(F.col(k).cast("string"))), F.lit(0.0)).alias(f"l{i}"))
     row = df.agg(*aggs).first()
     return {k: int(row[f"d{i}"] * (per_row + 2 * row[f"l{i}"])) for i, k in enumerate(keys)}
@@ -86,6 +89,7 @@ def share_of_totals(
     df: DataFrame,
     measure: Column,
     keys: list[tuple[str, str]],
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
     """Append, for each ``(key, share_name)``, the row's percentage of its key's total.
 
@@ -93,18 +97,19 @@ def share_of_totals(
     NULL in one key leaves the output but still counts in the other key's total.
     Keys are joined in the given order; the last key ends up first in column
     order.  A zero or NULL total, or a NULL measure, gives a NULL share.  Totals
-    are not returned.
+    are not returned.  With ``within``, each group of these (never NULL) columns has
+    totals of its own.
     """
     base = df.withColumn("__measure", measure)
-    sizes = estimated_group_bytes(df, [k for k, _ in keys])
+    sizes = estimated_group_bytes(df, [k for k, _ in keys], within=within)
     out = base
     totals_names = []
     for key, _ in keys:
         tname = f"__total_{key}"
-        totals = base.groupBy(key).agg(F.sum("__measure").alias(tname))
+        totals = base.groupBy(*within, key).agg(F.sum("__measure").alias(tname))
         if sizes[key] <= BROADCAST_LIMIT_BYTES:
             totals = F.broadcast(totals)
-        out = out.join(totals, key, "inner")
+        out = out.join(totals, [*within, key], "inner")
         totals_names.append(tname)
     shares = {
         share: percent_of(F.col("__measure"), F.col(f"__total_{key}")) for key, share in keys
