@@ -21,11 +21,14 @@ SUPPORTED_FORMATS = ("json", "csv", "parquet")
 _TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _TS_NTZ = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Read as NULL: an empty field without quotes.  (A quoted one is the empty string.)
+NO_NULL_TOKEN = "\u0000"
+
 CSV_EXACT = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -41,6 +44,13 @@ JSON_EXACT = {
 }
 
 
+def exact_options(fmt: str, columns: list[str]) -> dict[str, str]:
+    """Options under which a table with these columns is written without loss."""
+    options = {"csv": CSV_EXACT, "json": JSON_EXACT}.get(fmt, {})
+    # In a table of one column a NULL would be an empty line, which readers skip.
+    return options | {"nullValue": NO_NULL_TOKEN} if fmt == "csv" and len(columns) == 1 else options
+
+
 def normalize_format(fmt: str | None, default: str = "json") -> str:
     """Lower-case, trimmed format name; NULL means ``default``; others are rejected."""
     if fmt is None:
@@ -69,8 +79,8 @@ def write_table(
     fmt = normalize_format(fmt)
     if single_file:
         df = df.repartition(1)
-    opts = {"csv": CSV_EXACT, "json": JSON_EXACT}.get(fmt, {})
-    writer = df.write.format(fmt).mode(mode).options(**opts).options(**(options or {}))
+    columns = [c for c in df.columns if c not in (partition_by or [])]
+    writer = df.write.format(fmt).mode(mode).options(**exact_options(fmt, columns)).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -90,7 +100,7 @@ def read_written(
     fmt = normalize_format(fmt)
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_EXACT).option("multiLine", "true")
+        reader = reader.options(**CSV_EXACT).option("nullValue", NO_NULL_TOKEN).option("multiLine", "true")
     elif fmt == "json":
         reader = reader.options(**JSON_EXACT)
     if schema is not None:

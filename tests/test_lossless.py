@@ -10,9 +10,10 @@ from ledgerflow.operators.projections import rename_columns
 from ledgerflow.plans.chain import overlaps, run_chain
 from ledgerflow.reports import sales
 from ledgerflow.plans.steps import StepFailedError, StepRegistry
+from ledgerflow.sinks.writers import read_written, write_table
 from ledgerflow.sources.json_bodies import records as json_records
 from ledgerflow.sources.json_bodies import with_layout
-from ledgerflow.sources.readers import read_csv_na_tokens, read_csv_text, read_table
+from ledgerflow.sources.readers import broken_json_lines, read_csv_na_tokens, read_csv_text, read_table
 from tests.fixtures import sales_small
 
 
@@ -110,3 +111,33 @@ def test_json_fields_of_another_type_are_null(spark):
     found = json_records(spark.createDataFrame([(1, body)], "doc_id long, body string")).orderBy("record_label").collect()
     assert [r.Tags for r in found] == [None, ["a"], []]
     assert [r.Shipping and tuple(r.Shipping) for r in found] == [("x", None), None, (None, 3)]
+
+
+def test_a_damaged_json_file_keeps_its_intact_records(spark, tmp_path):
+    """Files made up for the test; one line is cut off on purpose."""
+    lines = [f'{{"k": {i}, "v": "x"}}' for i in range(1000)]
+    lines[0], lines[-1] = '{"k": 0, "v":', '{"k": 999, "v'
+    (tmp_path / "a.json").write_text("\n".join(lines))
+    (tmp_path / "b.json").write_text('[\n{"k": 5000},\n{"k": 5001}\n]\n')
+    with pytest.warns(UserWarning, match="a.json"):
+        found = read_table(spark, f"{tmp_path}/a.json")
+    assert sorted(r.k for r in found.collect()) == list(range(1, 999)) and found.count() == 998
+    assert sorted(r.value for r in broken_json_lines(spark, f"{tmp_path}/a.json").collect()) == sorted([lines[0], lines[-1]])
+    with pytest.warns(UserWarning, match="a.json"):
+        assert read_table(spark, str(tmp_path)).where("k > 900").count() == 98 + 2
+
+
+def test_parquet_files_with_different_columns_keep_them_all(spark, tmp_path):
+    spark.createDataFrame([(1,)], "k int").write.parquet(f"{tmp_path}/a.parquet")
+    spark.createDataFrame([(2, "x")], "k int, v string").write.parquet(f"{tmp_path}/b.parquet")
+    found = read_table(spark, [f"{tmp_path}/a.parquet", f"{tmp_path}/b.parquet"])
+    assert {(r.k, r.v) for r in found.collect()} == {(1, None), (2, "x")}
+
+
+@pytest.mark.parametrize("columns", [1, 2])
+def test_csv_tells_null_from_every_text(spark, tmp_path, columns):
+    texts = ["\\N", "", " ", None, '"', '""', "a,b", "x\ny", "\\", "#", "null"]
+    table = spark.createDataFrame([(t, None)[:columns] for t in texts], "a string, b string" if columns == 2 else "a string")
+    write_table(table, f"{tmp_path}/out", "csv")
+    back = read_written(spark, f"{tmp_path}/out", "csv", table.schema)
+    assert sorted(map(repr, (r.a for r in back.collect()))) == sorted(map(repr, texts))
