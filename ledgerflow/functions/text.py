@@ -50,6 +50,12 @@ def _name_key_one(value: str) -> str:
     return unicodedata.normalize("NFC", value.strip()).lower()
 
 
+@F.pandas_udf(StringType())
+def composed_name(values: pd.Series) -> pd.Series:
+    """Names without surrounding white space and in composed form, their case kept."""
+    return values.map(lambda v: unicodedata.normalize("NFC", v.strip()), na_action="ignore")
+
+
 @F.pandas_udf(StringType())
 def _nfc_udf(values: pd.Series) -> pd.Series:
     return values.map(_nfc_one, na_action="ignore")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.text import composed_name, normalized_name
 from ledgerflow.operators.history import restatement, version_history, withdraw_loads
 from ledgerflow.operators.refresh import take_in, with_shares
+from ledgerflow.operators.shares import join_checked
 from ledgerflow.reports.sales import latest_records
 from ledgerflow.sinks.parts import publish_parts
 from ledgerflow.sinks.versions import publish, read_current
@@ -112,3 +114,44 @@ def share_refresh_job(spark: SparkSession, data_dir: str, loads: int = 3) -> Dat
     dated = dated.withColumns({"Year": F.year("Date"), "Month": F.month("Date")})
     first = ["Category", "Product"]
     return dated.select(*first, *[c for c in rows.columns if c not in first], "Year", "Month", *SHARES.values())
+
+
+CATEGORY_PREVIEW_SQL = f"""
+WITH c AS (SELECT * FROM ({_VERSIONS}) QUALIFY row_number() OVER (PARTITION BY Id ORDER BY LoadedAt DESC) = 1)
+SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY Category ORDER BY sha256(CAST(Id AS VARCHAR))) <= 20
+"""
+
+
+def category_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """A repeatable random selection of ``n`` current sales from every category, rare ones included.
+
+    Sales are drawn by a digest of their Id.  Each task keeps its lowest ``n`` per
+    category before the shuffle, so a large category costs no more than a small one.
+    """
+    drawn = Window.partitionBy("Category").orderBy(F.sha2(F.col("Id").cast("string"), 256))
+    current = latest_records(load(spark, data_dir, "revenue_records"))
+    return current.withColumn("_place", F.row_number().over(drawn)).where(F.col("_place") <= n).drop("_place")
+
+
+PRODUCT_SPELLING_SQL = """
+WITH n AS (SELECT nfc_normalize(trim(Product, ' ' || chr(9) || chr(10) || chr(13))) AS name, count(*) AS n FROM revenue_records WHERE Product IS NOT NULL GROUP BY 1),
+c AS (SELECT lower(name) AS k, name FROM n QUALIFY row_number() OVER (PARTITION BY lower(name) ORDER BY n DESC, name) = 1)
+SELECT r.* REPLACE (c.name AS Product) FROM revenue_records r
+LEFT JOIN c ON c.k = lower(nfc_normalize(trim(r.Product, ' ' || chr(9) || chr(10) || chr(13))))
+"""
+
+
+def product_spelling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sales with one spelling per product: the most frequent of the names that differ only in case, space or Unicode form.
+
+    The list of replaced spellings is written beside the sales.
+    """
+    root, rows = new_run_dir(spark, "product_spelling"), load(spark, data_dir, "revenue_records")
+    names = rows.where("Product is not null").groupBy("Product").agg(F.count(F.lit(1)).alias("rows"))
+    keyed = names.select("Product", "rows", normalized_name("Product").alias("key"), composed_name("Product").alias("name")).checkpoint()
+    spellings = keyed.groupBy("key", "name").agg(F.sum("rows").alias("n"))
+    chosen = spellings.groupBy("key").agg(F.min(F.struct(-F.col("n"), "name"))["name"].alias("spelling"))
+    replaced = keyed.join(chosen, "key").select("Product", "spelling", "rows")
+    replaced.where("Product != spelling").write.parquet(f"{root}/replaced")
+    join_checked(rows, replaced.drop("rows"), "Product", "left").withColumn("Product", F.col("spelling")).select(rows.columns).write.parquet(f"{root}/sales")
+    return spark.read.schema(rows.schema).parquet(f"{root}/sales")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sources import landing
+from ledgerflow.sources.csv_bodies import csv_records
 from ledgerflow.sources.folders import load_folders
 from ledgerflow.sources.json_bodies import records as json_records
 from ledgerflow.sources.json_bodies import with_layout
+from ledgerflow.sources.schema_union import KINDS, field_votes, merged_schema
 from ledgerflow.workspace import load, new_run_dir
 
 _FOLDER = "regexp_replace(folder, '/$', '')"
@@ -220,3 +222,17 @@ def folder_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales from every landing folder, each read in its chosen format and by each file's own header."""
     tables = [load(spark, data_dir, name) for name in ("landed_files", "csv_docs", "json_docs", "revenue_records")]
     return load_folders(*tables, new_run_dir(spark, "folder_load")).rows
+
+
+def landed_schema_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One schema for all landed CSV and JSON files, with the files and values behind each column's type.
+
+    Records and documents that can't take part are written beside the schema.
+    """
+    root = new_run_dir(spark, "schema_union")
+    csv_files, json_files = load(spark, data_dir, "csv_docs"), load(spark, data_dir, "json_docs")
+    csv_records(csv_files).where("is_rejected").select("file_id", "record_no", "record").write.parquet(f"{root}/rejected_records")
+    with_layout(json_files).where("layout = 'invalid'").select("file_id", "doc_id").write.parquet(f"{root}/invalid_documents")
+    merged_schema(field_votes(csv_files, json_files)).write.parquet(f"{root}/schema")
+    found = spark.read.parquet(f"{root}/schema")
+    return found.withColumnsRenamed({k: f"{k}_values" for k in KINDS})

@@ -38,6 +38,12 @@ def record_fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), F.lit(1)), unquoted)
 
 
+def csv_headers(files: DataFrame, body: str = "body", keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """``keep`` and the column names, in lower case, of every file that has a header, with or without records."""
+    first = spread(files.select(*keep, body)).select(*keep, F.get(record_texts(F.col(body)), F.lit(0)).alias("_first"))
+    return first.where("_first is not null").select(*keep, F.transform(record_fields(F.col("_first")), F.lower).alias("names"))
+
+
 def csv_records(files: DataFrame, body: str = "body", keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
     """One row per record: ``keep``, record_no (from 1), record (as written), names, fields, is_rejected.
 

@@ -183,6 +183,11 @@ def field_value(rec: Column, name: str, type_name: str) -> Column:
     return F.when(as_object(v).isNotNull(), F.struct(*fields))
 
 
+def record_maps(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """One row per record of every document with all its fields: ``keep``, label and rec (a map from name to VARIANT)."""
+    return _parsed(df, body, keep).select(*keep, F.inline(_record_maps()))
+
+
 def records(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per record of every document, whatever its layout.
 
@@ -191,9 +196,8 @@ def records(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("doc_id"
     layout.  Empty and invalid documents give no rows; count them with
     :func:`with_layout`.
     """
-    exploded = _parsed(df, body, keep).select(*keep, F.inline(_record_maps()))
     rec = F.col("rec")
-    return exploded.select(
+    return record_maps(df, body, keep).select(
         *keep,
         F.col("label").alias("record_label"),
         *[field_value(rec, n, t).alias(n) for n, t in RECORD_FIELDS],
