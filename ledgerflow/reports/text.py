@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.numeric import decimal_text, digits_bigint
 from ledgerflow.functions.temporal import iso_text_to_date, iso_text_to_timestamp
-from ledgerflow.operators.cleanse import SALES_FIELDS, cleanse_text, cleanse_with_quarantine, read_cleansed
+from ledgerflow.operators.cleanse import SALES_FIELDS, cleanse_text, cleanse_with_quarantine, read_cleansed, with_raw_text
 from ledgerflow.operators.parallelism import spread
 from ledgerflow.operators.versions import greatest_by, merge_latest
 from ledgerflow.reports.sales import RECORD_COLUMNS, latest_records
@@ -200,13 +200,15 @@ def mixed_format_union(records: DataFrame, text: DataFrame, docs: DataFrame) ->
 
 
 def mixed_format_union_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load Parquet, CSV-text and JSON sales into one typed table, write it and read it back."""
-    out = new_run_dir(spark, "mixed_format_union")
-    df = mixed_format_union(
-        spread(load(spark, data_dir, "revenue_records")), spread(text_rows(spark, data_dir)), load(spark, data_dir, "json_docs")
-    )
-    df.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Load Parquet, CSV-text and JSON sales into one typed table, write it and read it back.
+
+    Text rows that can't be typed are written beside it, with the reason and their raw text.
+    """
+    out, text = new_run_dir(spark, "mixed_format_union"), spread(text_rows(spark, data_dir))
+    df = mixed_format_union(spread(load(spark, data_dir, "revenue_records")), text, load(spark, data_dir, "json_docs"))
+    df.write.parquet(f"{out}/sales")
+    with_raw_text(text, ("file_id", "line_no")).where("status = 'quarantine'").write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/sales")
 
 
 FILE_SHAPE_REPORT_SQL = f"""

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ledgerflow.functions.temporal import utc_date, utc_day_start_micros
 from ledgerflow.operators.cleanse import with_raw_text, read_cleansed
 from ledgerflow.operators.sales import sales_unit_ratios
 from ledgerflow.plans.runs import STEP_KEY, latest_poll_code, state_of_code
@@ -259,13 +260,16 @@ def stream_load_windows(
 
 
 def stream_sale_day_windows(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "3 days") -> DataFrame:
-    """Revenue and rows per sale day, each day finalized once the lateness allowance has passed."""
-    ts = stream.withColumn("_sale_ts", F.col("Date").cast("timestamp"))
+    """Revenue and rows per sale day, each day finalized once the lateness allowance has passed.
+
+    Days are placed at midnight UTC, as windows are, whatever the session time zone.
+    """
+    ts = stream.withColumn("_sale_ts", F.timestamp_micros(utc_day_start_micros("Date")))
     agg = (
         ts.withWatermark("_sale_ts", lateness)
         .groupBy(F.window("_sale_ts", "1 day").alias("w"))
         .agg(F.count("*").alias("rows"), F.sum("Revenue").alias("revenue"))
-        .select(F.to_date(F.col("w.start")).alias("sale_date"), "rows", "revenue")
+        .select(utc_date(F.col("w.start")).alias("sale_date"), "rows", "revenue")
     )
     append_to_files(agg, sink, checkpoint)
     return stream.sparkSession.read.schema(agg.schema).parquet(sink)

@@ -87,6 +87,32 @@ def test_failure_risk_matches_brute_force(spark):
     assert math.isclose(got[100], 1 - (1 - pa) * (1 - pb))
     assert math.isclose(got[101], 1 - (1 - pa) * (1 - base_want))
     assert got[102] == 0.0
+    # Run 2 is the only failure of "a"; judged by the other three, it is less likely to fail.
+    past = spark.createDataFrame([(2, ["a"])], "run_id bigint, steps array<string>")
+    own = models.request_failure_risk(past, rates, base, events=events).first()
+    assert math.isclose(own["failure_risk"], 2 * base_want / (3 + 2))
+
+
+def test_segments_hold_more_than_single_products(spark):
+    sizes = models.product_kmeans_segments(spark, os.path.join(data_root(), "sf0.01")).groupBy("segment").count().collect()
+    assert len(sizes) == 4 and min(r["count"] for r in sizes) >= 10
+
+
+def test_rating_model_is_no_worse_than_the_mean_on_stored_sales(spark):
+    rated = load(spark, os.path.join(data_root(), "sf0.01"), "revenue_records").where("Rating is not null")
+    test = F.pmod(F.xxhash64("Id"), F.lit(5)) == 0
+    fitted = models.fit_rating_model(rated.where(~test))
+    mean = rated.where(~test).agg(F.avg("Rating")).first()[0]
+    scored = models.predict_rating(*fitted, rated.where(test))
+    error, base = scored.select(*[F.sqrt(F.avg((x - F.col("Rating")) ** 2)) for x in (F.col("predicted_rating"), F.lit(mean))]).first()
+    assert error <= 1.001 * base
+
+
+def test_a_category_that_stopped_selling_gets_no_forecast_for_the_past(spark):
+    """Series made up for the test."""
+    series = spark.createDataFrame([("old", 100, 5.0), ("old", 101, 6.0), ("new", 150, 1.0)], "Category string, t int, y double")
+    months = {(r["Category"], r["Year"] * 12 + r["Month"] - 1) for r in models.linear_trend_forecast(series, 2).collect()}
+    assert months == {(c, t) for c in ("old", "new") for t in (151, 152)}
 
 
 def test_sampled_revenue_is_within_its_standard_error(spark):

@@ -170,7 +170,14 @@ def test_compacted_log_reads_the_same_rows(spark, records, tmp_path):
 SALE_SCHEMA = "Id long, Revenue double, Date date"
 
 
-def test_sale_days_finalize_after_the_lateness_allowance(spark, tmp_path):
+@pytest.fixture(params=["UTC", "America/New_York", "Asia/Tokyo"])
+def time_zone(spark, request):
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_sale_days_finalize_after_the_lateness_allowance(spark, tmp_path, time_zone):
     import datetime as dt
 
     def day(n):
