@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,21 +129,23 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
         rows.where(mark < share[F.col(lang_col)])
         .select(F.col(lang_col).alias("lang"), F.substring(text_col, (begin + 1).cast("int"), F.lit(WINDOW)).alias("text"), mark.alias("mark"))
     )
-    windows, labels, languages = [], [], sorted(sizes)
+    # About twice the windows needed, from one pass; those with the lowest marks stay.
+    table, languages = drawn.toArrow().sort_by([("lang", "ascending"), ("mark", "ascending"), ("text", "ascending")]), sorted(sizes)
+    windows, labels = [], []
     for i, lang in enumerate(languages):
-        part = drawn.where(F.col("lang") == lang).orderBy("mark").limit(WINDOWS_PER_LANGUAGE).select("text").toArrow()
-        texts = [t.encode()[:WINDOW] for t in part.column(0).to_pylist()]
-        windows += texts
-        labels += [i] * len(texts)
+        part = table.filter(pc.field("lang") == lang).slice(0, WINDOWS_PER_LANGUAGE)
+        windows += [t.encode()[:WINDOW] for t in part.column("text").to_pylist()]
+        labels += [i] * len(part)
     return train_network(as_windows(windows)[0], np.array(labels), languages)
 
 
 def predict_language(docs: DataFrame, network: ByteNetwork | None, text_col: str = "text") -> DataFrame:
-    """Append lang_pred and score (the mean probability of that language, 0 to 1) to ``docs``.
+    """Append lang_pred and score (the mean probability of that language, 0 to 1) to ``docs``, in place of columns so named.
 
     Every window of a text counts.  Texts that are NULL or hold no letter get ``und``
     with score 0, as all texts do without a network.
     """
+    docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(network)
     schema = StructType([*docs.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 

@@ -57,7 +57,7 @@ class WordIds(dict):
         if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
             # One pre-token already: it goes to the model as it is.
             ids = [t.id for t in self.tokenizer.model.tokenize(raw.decode("latin-1").translate(self.printable))]
-        elif word[-1] in CLOSING and word[:-1].isalpha():
+        elif word[-1] in CLOSING and word[:-1].lower().isalpha():  # lower-casing can add a mark, which belongs to the sign
             self[raw] = out = self[word[:-1].encode()] + self[word[-1].encode()]
             return out
         else:

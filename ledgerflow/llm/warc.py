@@ -215,7 +215,8 @@ def read_archives(bundles: DataFrame) -> DataFrame:
                 bundle.close()
                 yield pa.RecordBatch.from_pylist([dict(zip(RECORDS.names, r, strict=True)) for r in rows], RECORDS)
 
-    return bundles.select("bundle").mapInArrow(
+    # Few short rows, but much to read: Spark would put them all into one task.
+    return bundles.select("bundle").repartition(max(1, bundles.count())).mapInArrow(
         read, "id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     )
 

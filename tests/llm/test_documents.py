@@ -36,7 +36,7 @@ def texts() -> list[tuple[int, str | None]]:
     near = [t.replace(" ", " x", 1) for t in base[:15]]
     passage = " ".join(words[:60])
     odd = [
-        None, "", "  ", "\n\n", "It's 12  o'clock,\t\tTABS \n and <|endoftext|> in it", "…“quoted” 日本語 🙂 ͸",
+        None, "", "  ", "\n\n", "VERGİSİ. İ. vergi̇si̇!", "It's 12  o'clock,\t\tTABS \n and <|endoftext|> in it", "…“quoted” 日本語 🙂 ͸",
         "Long " * 3000 + "tail", passage, f"Own line\n{passage}\nlast line", f"{passage}\n{passage}",
     ]
     return list(enumerate([*base, *near, base[0].upper(), base[3], *odd]))
@@ -187,6 +187,10 @@ def test_languages_of_held_out_texts(spark):
     assert sum(r.lang_pred == r.lang for r in labelled) >= 0.95 * len(labelled)
     assert {r.lang_pred for r in found if r.doc_id >= 900} == {"und"}
     assert predict_language(table, learn_languages(table.limit(0))).first().lang_pred == "und"
+    named = table.selectExpr("doc_id", "repeat(text, 3000) AS text", "doc_id AS score", "lang AS lang_pred").where("doc_id < 2")
+    again = predict_language(named.union(named), network)
+    assert again.columns == ["doc_id", "text", "lang_pred", "score"] and again.count() == 8 and again.where("score between 0.0 and 1.0").count() == 8
+    assert predict_language(table.limit(0), network).count() == 0
 
 
 def test_model_beats_word_shares_on_held_out_text(spark):
