@@ -9,12 +9,15 @@ the number of words follows the size.
 
 Joining on single words pairs each set with one other that shares its words, and tells
 which sets may have further similar ones.  Those pairs come from a join on rare shingles,
-since texts with a long passage in common share words without being similar.  The exact
-similarity of every pair is checked on the shingles.
+since texts with a long passage in common share words without being similar.  There a
+finer sketch of single bits turns away most pairs that are not similar: it too differs in
+no more places than the sets do.  The exact similarity of every pair is checked on the
+shingles.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +37,10 @@ BAND_RATIO = 1.5
 FULL_WORD = 3
 #: Nodes with a frequent shingle in common that are compared with one of them at a time.
 HAND = 8
+#: Part of the open nodes that a round of dealing must link for another round to follow.
+WORTHWHILE = 0.02
+#: Bits of a parity sketch for each shingle of its set, at least.
+BITS_PER_SHINGLE = 4
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -111,6 +118,16 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Sketch of single bits, as 64-bit numbers: each shingle flips one bit.
+
+    Their number is a power of two.  Halves of a sketch XORed give the sketch of half the size.
+    """
+    bits = max(64, 1 << (BITS_PER_SHINGLE * len(shingles) - 1).bit_length())
+    spot = (mix(shingles + ODD) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(spot, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -170,36 +187,52 @@ def _links(rows: DataFrame, sketches: DataFrame, nodes: DataFrame, shingle_words
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(shingle_words)
         for batch in batches:
-            found = [shingles.of(t.as_py()).view(np.int64) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
+            found = [shingles.of(t.as_py()) for t in batch.column(1)]
+            columns = [[s.view(np.int64) for s in found], [parity_bits(s) for s in found]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *[pa.array(c, pa.list_(pa.int64())) for c in columns]], ["node", "shingles", "bits"]
+            )
 
-    table = saved(rows.join(involved, "id").select("node", "text").mapInArrow(sets, "node long, shingles array<long>"), "near-sets")
+    table = saved(
+        rows.join(involved, "id").select("node", "text").mapInArrow(sets, "node long, shingles array<long>, bits array<long>"),
+        "near-sets",
+    )
 
-    def check(pairs: DataFrame) -> DataFrame:
-        joined = pairs.join(table.toDF("a", "set_a"), "a").join(table.toDF("b", "set_b"), "b")
+    def similar(pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` (a, b and other columns) whose sets are similar."""
+        one, other = (table.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
         both = F.size(F.array_intersect("set_a", "set_b"))
-        return joined.select("a", "b", (100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).alias("similar"))
+        enough = 100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)
+        return pairs.join(one, "a").join(other, "b").where(enough).select(pairs.columns)
 
     # First each node with the hub it shares most words with; this joins most copies into groups.
     closest = (
         held.where("hub != node").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("node").agg(F.max(F.struct("n", "hub")).getField("hub").alias("a")).select("a", F.col("node").alias("b"))
     )
-    links = saved(check(closest).where("similar").select("a", "b"), "near-links")
-    grouped = saved(_grouped(held, links), "near-grouped")
+    links = saved(similar(closest), "near-links")
+    grouped = saved(_grouped(held.withColumn("component", F.col("node")), links), "near-grouped")
     rare = _rare_shingles(table.join(_split(grouped).select("node", "component").distinct(), "node"), percent)
-    # Then members of large groups with a few others each; this joins copies that differ too much from the hub.
-    more = saved(check(_dealt_pairs(rare)).where("similar").select("a", "b"), "near-links")
-    if not more.isEmpty():
-        links = links.unionByName(more)
-        rare = saved(_split(_grouped(rare.drop("component"), links)), "near-open")
+    # Then members of large groups with a few others each, for as long as this joins many copies that differ too much from the hub.
+    for turn in itertools.count():
+        more = saved(similar(_dealt_pairs(rare, turn)), "near-links")
+        found = more.count()
+        if not found:
+            break
+        links = links.unionByName(more.select("a", "b"))
+        open_nodes = rare.select("node").distinct().count()
+        rare = saved(_split(_grouped(rare, more.select(F.col("x").alias("a"), F.col("y").alias("b")))), "near-open")
+        if found < WORTHWHILE * open_nodes:
+            break
     # What is still apart is compared in full.
-    return links.unionByName(check(_open_pairs(rare, percent)).where("similar").select("a", "b"))
+    bits = table.select("node", "bits").join(rare.select("node").distinct(), "node")
+    return links.unionByName(similar(_open_pairs(rare.join(bits, "node"), percent)))
 
 
 def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with the component that links have put each node in."""
-    return members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    """``members`` with their components merged over ``links`` between components."""
+    merged = components(links).toDF("component", "merged")
+    return members.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def _split(members: DataFrame) -> DataFrame:
@@ -232,21 +265,42 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return saved(_split(saved(rare, "near-rarest")), "near-open")
 
 
-def _dealt_pairs(rare: DataFrame) -> DataFrame:
-    """Pairs (a, b) from dealing the nodes of each frequent key into hands, each node with the first of its hand."""
+def _dealt_pairs(rare: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of different components (x, y), from dealing the nodes of each frequent key into hands.
+
+    Each node is paired with the first of its hand; every turn deals anew.
+    """
     sizes = rare.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > HAND)
-    dealt = rare.join(sizes, "key").select("key", "node", F.expr(f"pmod(xxhash64(node, key), ceil(size / {HAND}))").alias("hand"))
-    first = dealt.groupBy("key", "hand").agg(F.min("node").alias("a"))
-    return dealt.join(first, ["key", "hand"]).where("a != node").select("a", F.col("node").alias("b")).distinct()
+    deal = F.expr(f"pmod(xxhash64(node, key, {turn}), ceil(size / {HAND}))").alias("hand")
+    order = F.xxhash64("node", F.lit(turn)).alias("order")
+    dealt = rare.join(sizes, "key").select("key", "node", "component", deal, order)
+    first = dealt.groupBy("key", "hand").agg(F.min(F.struct("order", "node", "component")).alias("first"))
+    return (
+        dealt.join(first, ["key", "hand"]).where("first.component != component")
+        .select(F.col("first.node").alias("a"), F.col("node").alias("b"), F.col("first.component").alias("x"), F.col("component").alias("y"))
+        .distinct()
+    )
 
 
 def _open_pairs(rare: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of nodes of different components that may be similar."""
-    smaller = rare.where("early").select("key", F.col("node").alias("a"), F.col("component").alias("x"), "n", F.col("rank").alias("i"))
-    larger = rare.select("key", F.col("node").alias("b"), F.col("component").alias("y"), F.col("n").alias("m"), F.col("rank").alias("j"))
+    """All pairs (a, b) of nodes of different components that may be similar, also by their parity ``bits``."""
+    smaller = rare.where("early").select(
+        "key", F.col("node").alias("a"), F.col("component").alias("x"), "n", F.col("rank").alias("i"), F.col("bits").alias("bits_a")
+    )
+    half = F.expr("size(bits) div 2")
+    folded = F.zip_with(F.slice("bits", 1, half), F.slice("bits", half + 1, half), lambda p, q: p.bitwiseXOR(q))
+    larger = rare.select(
+        "key", F.col("node").alias("b"), F.col("component").alias("y"), F.col("n").alias("m"), F.col("rank").alias("j"),
+        F.col("bits").alias("bits_b"), F.when(half > 0, folded).alias("half_b"),
+    )
+    same_size = F.when(F.expr("size(bits_a) = size(bits_b)"), F.col("bits_b")).otherwise(F.col("half_b"))
+    differing = F.aggregate(
+        F.zip_with("bits_a", same_size, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n
+    )
     may_be_similar = (
         F.expr(f"x != y and (n < m or n = m and a < b) and 100 * n >= {percent} * m")
         & (F.col("i") <= _last_rank("n", "m", percent)) & (F.col("j") <= _last_rank("m", "n", percent))
+        & ((100 + percent) * F.coalesce(differing, F.lit(0)) <= (100 - percent) * (F.col("n") + F.col("m")))
     )
     return smaller.join(larger, "key").where(may_be_similar).select("a", "b").distinct()
 

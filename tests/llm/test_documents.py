@@ -16,7 +16,7 @@ from ledgerflow.llm.exact_dedup import exact_dedup
 from ledgerflow.llm.language_id import learn_languages, predict_language
 from ledgerflow.llm.language_model import score_texts
 from ledgerflow.llm.line_dedup import remove_repeated_lines
-from ledgerflow.llm.near_duplicates import bands, near_duplicate_groups
+from ledgerflow.llm.near_duplicates import bands, near_duplicate_groups, parity_bits
 from ledgerflow.llm.packing import best_fit_decreasing, pack_documents
 from ledgerflow.llm.sentence_pieces import PieceTable, decode_ids, encode_texts
 from ledgerflow.llm.token_counts import token_counts
@@ -127,6 +127,35 @@ def test_sizes_of_similar_sets_share_a_band():
             assert all(own & set(bands(smaller, percent)) for smaller in range(-(-size * percent // 100), size))
 
 
+def test_large_groups_around_the_threshold(spark):
+    # Made-up texts: each leaves out a few words of one list, so that about half of all pairs are similar.
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(120)]
+    made = [" ".join(w for w, stays in zip(words, rng.random(120) > rng.choice([0.02, 0.05, 0.12]), strict=True) if stays) for _ in range(150)]
+    sets = [set(t.split()) for t in made]
+    group = list(range(len(sets)))
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 88 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    found = near_duplicate_groups(docs, shingle_words=1, percent=88).collect()
+    assert len(set(group)) > 1
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
+def test_bit_sketches_differ_in_no_more_places_than_their_sets():
+    rng = np.random.default_rng(6)
+    for size in (1, 15, 16, 17, 40, 300):
+        one = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        other = np.unique(np.concatenate([one[size // 10 :], rng.integers(0, 2**63, size // 4).astype(np.uint64)]))
+        small, large = sorted((parity_bits(one), parity_bits(other)), key=len)
+        while len(large) > len(small):
+            large = large[: len(large) // 2] ^ large[len(large) // 2 :]
+        differing = np.unpackbits((small ^ large).view(np.uint8)).sum()
+        assert differing <= len(np.setxor1d(one, other))
+
+
 def test_repeated_passages_go_and_the_first_stays(spark):
     passage = [" ".join(f"w{i}{j}" for j in range(30)) for i in range(2)]
     rows = [
