@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,20 +35,20 @@ class PieceTable:
     def __init__(self, model: bytes, unigram: bool):
         by = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.unigram, self.ids = unigram, {}  # ids of a word as 32-bit numbers side by side
-        self.bytes_of: list[bytes] = []
-        self.fallback, pieces, ids, scores = {}, [], [], []
+        self.fallback, held, pieces, ids, scores = {}, [], [], [], []
         for i in range(by.get_piece_size()):
             piece = by.id_to_piece(i)
             if by.is_byte(i):
                 self.fallback[int(piece[3:5], 16)] = i
-                self.bytes_of.append(bytes([int(piece[3:5], 16)]))
+                held.append(bytes([int(piece[3:5], 16)]))
             elif by.is_control(i) or by.is_unknown(i) or by.is_unused(i):
-                self.bytes_of.append(b"")
+                held.append(b"")
             else:
-                self.bytes_of.append(piece.replace(SPACE, " ").encode())
+                held.append(piece.replace(SPACE, " ").encode())
                 pieces.append(piece)
                 ids.append(i)
                 scores.append(by.get_score(i))
+        self.bytes_of = pa.array(held, pa.large_binary())
         self.unknown = by.unk_id()
         self.marks = {p: np.int32(i).tobytes() for p, i in zip(pieces, ids, strict=True) if p in CLOSING}
         self.joined = {p[i : i + 2] for p in pieces for i in range(len(p) - 1)}
@@ -156,9 +157,14 @@ class PieceTable:
         self.learn(set(filterfalse(self.ids.__contains__, set(chain.from_iterable(split)))))
         return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32) for words in split]
 
-    def decode(self, ids: Sequence[int]) -> str:
-        """The text of a sequence of ids, without the space put before its first word."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+    def decode(self, rows: pa.ListArray) -> list[str | None]:
+        """The text of each sequence of ids, without the space put before its first word; NULL for NULL."""
+        found = self.bytes_of.take(rows.flatten())  # the bytes of all pieces lie end to end
+        first = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(found), 0).to_numpy(zero_copy_only=False))]).astype(np.int64)
+        ends = first[np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False))].tolist()
+        held = memoryview(found.buffers()[2] or b"")
+        texts = [str(held[a:b], "utf-8", "replace").removeprefix(" ") for a, b in zip([0, *ends], ends, strict=False)]
+        return [t if valid else None for t, valid in zip(texts, rows.is_valid().to_pylist(), strict=True)]
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -183,12 +189,12 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", unigr
 
     An input column named ids is replaced; all other columns and rows stay as they are.
     """
-    return _mapped(docs, model_file, unigram, text_col, "ids array<int>", lambda by, texts: by.encode([t or "" for t in texts]))
+    return _mapped(docs, model_file, unigram, text_col, "ids array<int>", lambda by, texts: by.encode([t or "" for t in texts.to_pylist()]))
 
 
 def decode_ids(encoded: DataFrame, model_file: str, ids_col: str = "ids", name: str = "decoded") -> DataFrame:
     """Append the text of each id sequence as the column ``name``; NULL ids give NULL."""
-    return _mapped(encoded, model_file, False, ids_col, f"{name} string", lambda by, rows: [None if r is None else by.decode(r) for r in rows])
+    return _mapped(encoded, model_file, False, ids_col, f"{name} string", PieceTable.decode)
 
 
 def _mapped(rows: DataFrame, model_file: str, unigram: bool, source: str, column: str, change) -> DataFrame:
@@ -205,7 +211,7 @@ def _mapped(rows: DataFrame, model_file: str, unigram: bool, source: str, column
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                made = pa.array(change(table, batch.column(source).to_pylist()), arrow)
+                made = pa.array(change(table, batch.column(source)), arrow)
                 yield pa.RecordBatch.from_arrays([*batch.columns, made], out.names)
 
     return rows.mapInArrow(convert, out).drop("_source")

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -192,13 +193,23 @@ def test_pieces_equal_the_library_and_decode(docs):
     assert all(r.decoded == (r.text or "") for r in found)
 
 
+def test_id_sequences_without_ids_decode():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        table = PieceTable(file.read(), unigram=False)
+    some = table.encode(["a word", "é ☃"])
+    rows = pa.array([None, [], some[0], None, some[1], []], pa.list_(pa.int32()))
+    assert table.decode(rows) == [None, "", "a word", None, "é ☃", ""]
+    assert table.decode(rows.slice(3, 2)) == [None, "é ☃"]
+    assert table.decode(rows.slice(0, 2)) == [None, ""]
+
+
 def test_viterbi_takes_the_best_path():
     with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
         table = PieceTable(file.read(), unigram=True)
     score = dict(zip(table.piece_ids.tolist(), table.scores.tolist(), strict=True))
     word = "▁token"
     best = [0.0] + [-np.inf] * len(word)
-    by_piece = {table.bytes_of[i].decode(): s for i, s in score.items()}
+    by_piece = {table.bytes_of[i].as_py().decode(): s for i, s in score.items()}
     for end in range(1, len(word) + 1):
         for start in range(end):
             best[end] = max(best[end], best[start] + by_piece.get(word[start:end].replace("▁", " "), -np.inf))
