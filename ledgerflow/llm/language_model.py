@@ -43,6 +43,8 @@ TOKENS_PER_SEGMENT = 1 << 20
 GATHERED_TOKENS = 4_000_000
 REMEMBERED_WORDS = 500_000
 TEXTS_AT_ONCE = 1000
+#: N-grams whose bits are probed together.
+PROBED_AT_ONCE = 1 << 16
 #: Largest filter to broadcast.
 BROADCAST_BYTES = 1 << 27
 #: Characters of text whose n-grams are looked up together in a filter that is not broadcast.
@@ -79,7 +81,11 @@ class BloomCounts:
         return MIDDLES[self.steps(segment, rest)]
 
     def steps(self, segment: np.ndarray, rest: np.ndarray) -> np.ndarray:
-        """Steps of the entries with these places."""
+        """Steps of the entries with these places, looked up in blocks to bound the memory."""
+        blocks = range(0, max(len(rest), 1), PROBED_AT_ONCE)
+        return np.concatenate([self._block_steps(segment[i : i + PROBED_AT_ONCE], rest[i : i + PROBED_AT_ONCE]) for i in blocks])
+
+    def _block_steps(self, segment: np.ndarray, rest: np.ndarray) -> np.ndarray:
         steps, active = np.zeros(len(rest), np.uint8), np.flatnonzero(self.size[segment])
         while len(active):
             spots = _spots(rest[active], steps[active] + 1, self.size[segment[active]]) + self.first[segment[active]][:, None]
