@@ -10,6 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.sinks import writers
 from ledgerflow.sinks.writers import convert_format, read_written, write_table
 from ledgerflow.sources.readers import (
     declared_format,
@@ -44,6 +45,7 @@ def records(rows):
 def test_format_names():
     assert format_from_name("a/b/data.CSV") == "csv"
     assert format_from_name("x.Json") == "json"
+    assert format_from_name("x.json.gz") == "json"
     assert format_from_name("data.txt") is None
     assert format_from_name("_SUCCESS") is None
     assert declared_format(" Parquet ") == "parquet"
@@ -186,3 +188,15 @@ def test_read_table_with_missing_value_tokens(spark, tmp_path):
     df = read_table(spark, f"{tmp_path}/n.csv", na_values=PANDAS_NA_TOKENS)
     assert dict(df.dtypes) == {"k": "bigint", "v": "double"}
     assert sorted(df.collect(), key=str) == sorted([(1, 2.5), (None, None), (3, None)], key=str)
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json", "parquet"])
+def test_written_files_are_compressed_and_bounded(spark, tmp_path, fmt, monkeypatch):
+    monkeypatch.setattr(writers, "FILE_ROWS", 300)
+    df = spark.range(1000).select("id", F.lit("the same words in every row " * 10).alias("text")).coalesce(1)
+    write_table(df, f"{tmp_path}/out.d", fmt)
+    parts = glob.glob(f"{tmp_path}/out.d/part-*")
+    assert len(parts) == 4
+    assert sum(os.path.getsize(p) for p in parts) < 1000 * 280 / 5
+    assert read_written(spark, f"{tmp_path}/out.d", fmt, df.schema).count() == 1000
+    assert sorted(read_table(spark, f"{tmp_path}/out.d").columns) == ["id", "text"]
