@@ -3,7 +3,9 @@
 Vectors are spread over shards by hash and each shard gets a directed graph.  A new
 vector's neighbours come from a greedy search of the graph so far; a relaxed
 distance rule prunes them to a few edges that lead in different directions.  Each
-query runs a beam search in every shard, and the best of all shards remain.
+query runs a beam search in every shard, and the best of all shards remain.  Blocks of
+queries are copied to groups of shards, which a merge join brings together: as the copies
+are many times larger than the queries, they must never be broadcast.
 
 Equal vectors are indexed once.  Of their ids only the smallest few can ever be
 among the nearest, as ties go to the smaller id.
@@ -23,6 +25,9 @@ from ledgerflow.workspace import load
 
 SHARD_VECTORS = 8192
 QUERY_BLOCK = 1024
+#: Groups of shards that are searched side by side, and the shards a group holds before there are more groups.
+LEAST_GROUPS = 32
+GROUP_SHARDS = 8
 EDGES = 32
 BUILD_BEAM = 64
 SEARCH_BEAM = 128
@@ -171,12 +176,14 @@ def nearest_neighbours(
         ),
         "nearest-index",
     )
+    groups = min(shards, max(LEAST_GROUPS, -(-shards // GROUP_SHARDS)))
+    grouped = index.withColumn("group", F.col("shard") % groups).drop("shard")
     asked = _usable(one_row_per_id(queries, id_col, vector_col), id_col, vector_col).withColumn("width", F.size("vector"))
     blocks = asked.count() // QUERY_BLOCK + 1
     blocks_of = (
         asked.groupBy("width", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
         .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-        .select("width", "queries", F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"))
+        .select("width", "queries", F.explode(F.expr(f"sequence(0L, {groups - 1}L)")).alias("group"))
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +191,7 @@ def nearest_neighbours(
             for row in batch.to_pylist():
                 yield pa.RecordBatch.from_arrays(_search_shard(row, k), ["query_id", "id", "score"])
 
-    found = blocks_of.join(index, ["shard", "width"]).mapInArrow(search, "query_id long, id long, score double")
+    found = blocks_of.join(grouped.hint("merge"), ["group", "width"]).mapInArrow(search, "query_id long, id long, score double")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
         found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)

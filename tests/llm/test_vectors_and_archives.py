@@ -6,6 +6,7 @@ import zstandard
 
 import numpy as np
 
+from ledgerflow.llm import nearest
 from ledgerflow.llm.nearest import nearest_neighbours
 from ledgerflow.llm.warc import BundleReader, read_archives, write_archives
 
@@ -31,6 +32,21 @@ def test_neighbours_against_brute_force(spark):
     assert found[50] == [7, 51, 52, 53, 54]
 
 
+def test_copies_of_queries_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_VECTORS", 50)
+    monkeypatch.setattr(nearest, "LEAST_GROUPS", 4)
+    vectors = np.random.default_rng(5).normal(size=(400, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    result = nearest_neighbours(table, table.where("vec_id % 50 = 0"), k=5)
+    found = {(r.query_id, r["rank"]): r.vec_id for r in result.collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for q in range(0, 400, 50):
+        nearest_first = [i for i in np.argsort(-(unit @ unit[q])).tolist() if i != q]
+        assert [found[q, rank] for rank in range(1, 6)] == nearest_first[:5]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r.vec_id) for r in nearest_neighbours(table, table).orderBy("query_id").collect()] == [(1, 2), (2, 1)]
