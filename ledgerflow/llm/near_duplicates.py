@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.tables import one_row_per_id, saved
+from ledgerflow.llm.tables import discard, one_row_per_id, saved
 from ledgerflow.workspace import load
 
 REMEMBERED_WORDS = 500_000
@@ -160,6 +160,7 @@ def near_duplicate_groups(
         rows.mapInArrow(sketch, f"id {id_type}, n_shingles long, node long, keys array<long>"), "near-sketches"
     )
     nodes = saved(sketches.where("node is not null").groupBy("node").agg(F.min("id").alias("first_id")), "near-nodes")
+    sizes = saved(sketches.select("id", "n_shingles", "node"), "near-sizes")
     links = _links(rows, sketches, nodes, shingle_words, percent)
     found = components(links) if links is not None else None
     of_node = nodes if found is None else nodes.join(found, "node", "left")
@@ -167,19 +168,21 @@ def near_duplicate_groups(
     named = of_node.select("node", "first_id", F.coalesce(component, F.col("node")).alias("component"))
     first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = saved(named.join(first, "component").select("node", "component_id"), "near-components")
-    return sketches.select("id", "n_shingles", "node").join(named, "node", "left").select(
+    discard(nodes)
+    return sizes.join(named, "node", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
 
 
 def _links(rows: DataFrame, sketches: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame | None:
-    """Verified links (a, b) between nodes that connect all similar ones."""
+    """Verified links (a, b) between nodes that connect all similar ones.  Discards ``sketches``."""
     words = sketches.select("node", F.explode("keys").alias("key"))
     shared = saved(
         words.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other").drop("other"),
         "near-shared-words",
     )
     held = saved(words.join(shared, "key").select("key", "hub", "node").distinct(), "near-holders")
+    discard(sketches, shared)
     if held.isEmpty():
         return None
     involved = nodes.join(held.select("node").distinct(), "node").select("node", F.col("first_id").alias("id"))
@@ -212,7 +215,9 @@ def _links(rows: DataFrame, sketches: DataFrame, nodes: DataFrame, shingle_words
     )
     links = saved(similar(closest), "near-links")
     grouped = saved(_grouped(held.withColumn("component", F.col("node")), links), "near-grouped")
+    discard(held)
     rare = _rare_shingles(table.join(_split(grouped).select("node", "component").distinct(), "node"), percent)
+    discard(grouped)
     # Then members of large groups with a few others each, for as long as this joins many copies that differ too much from the hub.
     for turn in itertools.count():
         more = saved(similar(_dealt_pairs(rare, turn)), "near-links")
@@ -221,12 +226,15 @@ def _links(rows: DataFrame, sketches: DataFrame, nodes: DataFrame, shingle_words
             break
         links = links.unionByName(more.select("a", "b"))
         open_nodes = rare.select("node").distinct().count()
-        rare = saved(_split(_grouped(rare, more.select(F.col("x").alias("a"), F.col("y").alias("b")))), "near-open")
+        old, rare = rare, saved(_split(_grouped(rare, more.select(F.col("x").alias("a"), F.col("y").alias("b")))), "near-open")
+        discard(old)
         if found < WORTHWHILE * open_nodes:
             break
     # What is still apart is compared in full.
     bits = table.select("node", "bits").join(rare.select("node").distinct(), "node")
-    return links.unionByName(similar(_open_pairs(rare.join(bits, "node"), percent)))
+    last = saved(similar(_open_pairs(rare.join(bits, "node"), percent)), "near-links")
+    discard(table, rare)
+    return links.unionByName(last)
 
 
 def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -262,7 +270,11 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
         .where(F.expr(f"rank <= n - ceil({percent} * n / 100) + 1"))
         .select("key", "node", "component", "n", "rank", (F.col("rank") <= _last_rank("n", "n", percent)).alias("early"))
     )
-    return saved(_split(saved(rare, "near-rarest")), "near-open")
+    rarest = saved(rare, "near-rarest")
+    discard(each)
+    still_open = saved(_split(rarest), "near-open")
+    discard(rarest)
+    return still_open
 
 
 def _dealt_pairs(rare: DataFrame, turn: int) -> DataFrame:
