@@ -261,17 +261,24 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     similar.  Ordered from rare to frequent, however, the first shingle that two
     similar sets share leaves room behind it for all others that they must share.  In
     the smaller set it comes early, where such a passage does not reach.
+
+    Shingles that only one component has come first of all.  No pair is found by them,
+    so they are counted and not kept, which leaves little to sort.
     """
     each = saved(sets.select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("key")), "near-rare")
-    frequency = each.groupBy("key").agg(F.count(F.lit(1)).alias("df"))
-    rarest = Window.partitionBy("node").orderBy("df", "key")
+    frequency = saved(
+        each.groupBy("key").agg(F.count(F.lit(1)).alias("df"), F.min("component").alias("x"), F.max("component").alias("y"))
+        .where("x != y").select("key", "df"),
+        "near-frequency",
+    )
+    from_last = Window.partitionBy("node").orderBy(F.desc("df"), F.desc("key"))
     rare = (
-        each.join(frequency, "key").withColumn("rank", F.row_number().over(rarest))
+        each.join(frequency, "key").withColumn("rank", F.col("n") + 1 - F.row_number().over(from_last))
         .where(F.expr(f"rank <= n - ceil({percent} * n / 100) + 1"))
         .select("key", "node", "component", "n", "rank", (F.col("rank") <= _last_rank("n", "n", percent)).alias("early"))
     )
     rarest = saved(rare, "near-rarest")
-    discard(each)
+    discard(each, frequency)
     still_open = saved(_split(rarest), "near-open")
     discard(rarest)
     return still_open
