@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import one_row_per_id, saved
+from ledgerflow.llm.tables import discard, one_row_per_id, saved
 from ledgerflow.workspace import load
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -73,6 +73,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "d
         "line-fingerprints",
     )
     near = saved(whole.join(recurring, "fingerprint").select("id", "start", "content", "check"), "line-matches")
+    discard(recurring)
     first = saved(
         near.groupBy("content", "check").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
         "line-first",
@@ -101,6 +102,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "d
         ),
         "line-texts",
     )
+    discard(windows, near, first)
     cut = by_lines.join(_repeated_words(by_lines.select("id", "text"), min_words), "id", "left")
     pieces = cut.withColumn("pieces", F.when(F.col("cut").isNotNull(), F.regexp_extract_all("text", F.lit(PIECE), F.lit(0))))
     left = F.array_join(_without("pieces", "cut"), "")
@@ -161,6 +163,7 @@ def _repeated_words(rows: DataFrame, min_words: int) -> DataFrame:
         )
 
     near = saved(long_enough.join(marks, "id").select("id", F.inline(_once(hashes, windows))), "word-windows")
+    discard(prints)
     first = saved(
         near.groupBy("content", "check").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
         "word-first",
@@ -173,12 +176,15 @@ def _repeated_words(rows: DataFrame, min_words: int) -> DataFrame:
     )
     in_order = Window.partitionBy("id").orderBy("from", "to")
     before = F.max("to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    cut = saved(
         repeats.withColumn("opens", F.coalesce(F.col("from") > before, F.lit(True)).cast("int"))
         .withColumn("run", F.sum("opens").over(in_order))
         .groupBy("id", "run").agg(F.min("from").alias("first"), (F.max("to") - 1).alias("last"))
-        .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("cut"))
+        .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("cut")),
+        "word-runs",
     )
+    discard(near, first)
+    return cut
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
