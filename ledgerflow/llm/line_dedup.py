@@ -9,8 +9,8 @@ are few.  Where a fingerprint recurs, the match is extended to the lines before
 after it, by comparing the windows around it, and all but the first occurrence of
 the run are deleted.
 
-In the text that is left, the same is done with words: the smallest hash of a few
-neighbouring words in each window of ``min_words`` words is its fingerprint.  Around
+In the text that is left, the same is done with words: in each window of ``min_words``
+words, the few words from the one with the smallest hash on are its fingerprint.  Around
 fingerprints that recur, all windows are compared.
 """
 
@@ -24,13 +24,18 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.tables import discard, one_row_per_id, saved
 from ledgerflow.workspace import load
 
-WORD = r"[^\x20\x09-\x0D]+"
+#: What separates words, besides spaces and line ends.
+RARE_SPACES = "\t\v\f\r"
 #: A word with the white space before it, or white space at the end.
 PIECE = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+$"
 #: Neighbouring words that are hashed together for a fingerprint.
 SHINGLE_WORDS = 8
 #: Bits of a fingerprint that hold its place: enough for 67 million words in a text.
 PLACE_BITS = 26
+#: A quarter of all 64-bit hashes are less.
+LOWEST_QUARTER = -(1 << 62)
+#: Each leaves about two thirds of the places that may hold a fingerprint.
+THINNINGS = 5
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -46,9 +51,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "d
     """
     rows = one_row_per_id(docs, id_col, text_col).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     by_line = Window.partitionBy("id").orderBy("pos")
+
+    def line_of(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), F.size(_words(line)).cast("long").alias("words"))
+
+    # Outer: Spark would otherwise work out the whole array twice, first to leave out rows with an empty one.
     lines = (
-        rows.select("id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-        .select("id", "pos", F.xxhash64("line").alias("hash"), F.regexp_count("line", F.lit(WORD)).cast("long").alias("words"))
+        rows.select("id", F.posexplode_outer(F.transform(F.split("text", "\n"), line_of)).alias("pos", "line")).select("id", "pos", "line.*")
         .where("words > 0")
         .withColumn("start", F.sum("words").over(by_line) - F.col("words"))
         .withColumn("line_no", F.row_number().over(by_line))
@@ -101,6 +110,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "d
             F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), n_removed.alias("n_removed"), "removed",
         ),
         "line-texts",
+        "zstd",
     )
     discard(windows, near, first)
     cut = by_lines.join(_repeated_words(by_lines.select("id", "text"), min_words), "id", "left")
@@ -113,6 +123,16 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "d
     )
 
 
+def _words(text: Column) -> Column:
+    """The words of a text in order.  Splitting at one character takes a fraction of the time of a pattern."""
+    one_line = spaced = F.replace(text, F.lit("\n"), F.lit(" "))
+    has_rare = F.lit(False)
+    for rare in RARE_SPACES:
+        has_rare |= F.contains(text, F.lit(rare))
+        spaced = F.replace(spaced, F.lit(rare), F.lit(" "))
+    return F.array_remove(F.split(F.when(has_rare, spaced).otherwise(one_line), " "), "")
+
+
 def _without(parts: str, runs: str) -> Column:
     """The array ``parts`` without the runs from first to last."""
     return F.expr(
@@ -131,38 +151,64 @@ def _repeated_words(rows: DataFrame, min_words: int) -> DataFrame:
     """Runs of words (id, cut) that repeat ``min_words`` or more words of an earlier place in ``rows`` (id, text)."""
     size = min(SHINGLE_WORDS, min_words)
     reach = min_words - size
-    long_enough = rows.where(F.regexp_count("text", F.lit(WORD)) >= min_words)
-    hashes = F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    hashes = F.transform(_words(F.col("text")), lambda w: F.xxhash64(w))
     place = (1 << PLACE_BITS) - 1
 
-    def smallest(keys: Column) -> Column:
-        return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(keys) - reach), lambda i: F.array_min(F.slice(keys, i, reach + 1))))
-
-    def shingles(words: Column) -> Column:
-        # The upper bits are the hash, the lower ones its place, so equal passages agree on the smallest.
-        each = F.transform(
-            F.sequence(F.lit(0), F.size(words) - size),
-            lambda i: F.xxhash64(F.slice(words, i + 1, size)).bitwiseAND(F.lit(~place)).bitwiseOR(i.cast("long")),
+    def at(key: Column) -> Column:
+        return key.bitwiseAND(F.lit(place))
+
+    def thinned(keys: Column) -> Column:
+        # A key with smaller ones close by on both sides is the smallest of no window.
+        def keep(key: Column, i: Column) -> Column:
+            before, after = F.get(keys, i - 1), F.get(keys, i + 1)
+            return F.coalesce((before > key) | (after > key) | (at(after) - at(before) > reach + 1), F.lit(True))
+
+        return F.filter(keys, keep)
+
+    def low(keys: Column) -> Column:
+        # Windows nearly always hold a key of the lowest quarter; texts with one that doesn't keep all keys.
+        def gaps(few: Column) -> Column:
+            ends = F.concat(F.array(F.lit(-1).cast("long")), F.transform(few, at), F.array(F.size(keys).cast("long")))
+            wide = _once(ends, lambda e: F.exists(F.zip_with(e, F.slice(e, 2, F.size(e)), lambda a, b: b - a), lambda gap: gap > reach + 1))
+            return F.when(wide, keys).otherwise(few)
+
+        return _once(F.filter(keys, lambda key: key < LOWEST_QUARTER), gaps)
+
+    def prints_of(words: Column) -> Column:
+        # The upper bits are a word's hash, the lower ones its place, so equal passages agree on the smallest.
+        keys = F.transform(F.slice(words, 1, F.size(words) - size + 1), lambda w, i: w.bitwiseAND(F.lit(~place)).bitwiseOR(i.cast("long")))
+        few = _once(keys, low)
+        for _ in range(THINNINGS):
+            few = _once(few, thinned)
+        found = F.transform(
+            F.transform(few, lambda key: at(key).cast("int")),
+            lambda i: F.struct(F.xxhash64(*[F.get(words, i + k) for k in range(size)]).alias("key"), i.alias("at")),
         )
-        return _once(each, smallest)
+        return F.when(F.size(words) >= min_words, found)
 
-    prints = saved(
-        long_enough.select("id", F.explode(_once(hashes, shingles)).alias("print"))
-        .select("id", F.shiftright("print", PLACE_BITS).alias("key"), F.col("print").bitwiseAND(F.lit(place)).cast("int").alias("at")),
-        "word-fingerprints",
-    )
+    prints = saved(rows.select("id", F.inline_outer(_once(hashes, prints_of))).where("at IS NOT NULL"), "word-fingerprints")
     recurring = prints.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    marks = prints.join(recurring, "key").groupBy("id").agg(F.collect_list("at").alias("marks"))
+    marks = prints.join(recurring, "key").groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("marks"))
 
     def windows(words: Column) -> Column:
         last = F.size(words) - min_words
-        starts = F.flatten(F.transform("marks", lambda at: F.sequence(F.greatest(at - reach, F.lit(0)), F.least(at, last))))
-        return F.transform(
-            F.array_distinct(starts),
-            lambda i: _once(F.slice(words, i + 1, min_words), lambda w: F.struct(i.alias("start"), F.xxhash64(w).alias("content"), F.xxhash64(F.lit("check"), w).alias("check"))),
-        )
 
-    near = saved(long_enough.join(marks, "id").select("id", F.inline(_once(hashes, windows))), "word-windows")
+        def around(mark: Column, i: Column) -> Column:
+            # Windows that the mark before has are left out.  ``slice`` copies its whole array, so it gets a short one.
+            begin = F.greatest(mark - reach, F.get("marks", i - 1) + 1, F.lit(0))
+            end = F.least(mark, last)
+
+            def each(part: Column) -> Column:
+                return F.transform(
+                    F.sequence(F.lit(0), end - begin),
+                    lambda k: _once(F.slice(part, k + 1, min_words), lambda w: F.struct((begin + k).alias("start"), F.xxhash64(w).alias("content"), F.xxhash64(F.lit("check"), w).alias("check"))),
+                )
+
+            return F.when(begin <= end, _once(F.slice(words, begin + 1, end - begin + min_words), each))
+
+        return F.flatten(F.array_compact(F.transform("marks", around)))
+
+    near = saved(rows.join(marks, "id").select("id", F.inline_outer(_once(hashes, windows))).where("start IS NOT NULL"), "word-windows")
     discard(prints)
     first = saved(
         near.groupBy("content", "check").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
