@@ -8,12 +8,12 @@ from ledgerflow.llm.line_dedup import remove_repeated_lines
 
 
 def test_a_long_text_takes_time_in_proportion_to_its_length(spark):
-    # Made up for the test: one text of 150,000 different words.
-    rows = spark.range(1).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 150000), i -> concat('w', i)), ' ') AS text")
+    # Made up for the test: one text of 300,000 different words.
+    rows = spark.range(1).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 300000), i -> concat('w', i)), ' ') AS text")
     began = time.monotonic()
     found = remove_repeated_lines(rows).selectExpr("size(split(text, ' ')) AS words", "cut").first()
-    assert (found.words, found.cut) == (150000, [])
-    assert time.monotonic() - began < 60
+    assert (found.words, found.cut) == (300000, [])
+    assert time.monotonic() - began < 90
 
 
 def test_passages_of_any_words_are_found(spark):
