monthly_publish_job: find the current sales once for each publication

Symptom: Each publication worked out the current sales three times, and read the months it had written several times to check them.
Evidence: Over 2.6 million sales (0.08 GB), the job read 23.4 million rows and shuffled 931 MB (1,395 MB read back), with 35 exchanges in its plans.
Fix: A month's totals and digests come from one pass over its rows, written months are compared with the expected totals in one query, and the current sales are kept on disk until they are published.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1749 -> 1585 s, shuffle 9.09 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 7.89 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8890 -> 6191 s, shuffle 54.39 -> 27.20 GB, spill 0.00 -> 0.00 GB, read 39.13 -> 45.93 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1620 -> 1471 s, shuffle 8.86 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 7.76 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -41,31 +41,35 @@ def _cut(value: Column) -> Column:
     return F.filter(F.aggregate(F.sequence(F.lit(0), F.lit(3)), start, next_place)["found"], lambda p: p["digits"] != 0)
 
 
-def exact_parts(df: DataFrame, keys: list[str], measure: Column, name: str = "parts", counts: dict[str, Column] | None = None) -> DataFrame:
-    """``keys``, ``counts`` (sums of whole numbers) and the unrounded sum of ``measure`` per group; NULLs are skipped.
+def exact_parts(
+    df: DataFrame, keys: list[str], measure: Column, name: str = "parts", counts: dict[str, Column] | None = None, digests: dict[str, Column] | None = None
+) -> DataFrame:
+    """``keys``, ``counts`` (sums of whole numbers), ``digests`` (joined by exclusive or) and the unrounded sum of ``measure`` per group; NULLs are skipped.
 
     The sum is NULL for a group without a value.  Two of these can be added with
     :func:`added`.  Rows are summed within each task first, so a hot key is no burden.
     """
-    counts = counts or {}
+    counts, digests = counts or {}, digests or {}
     value = measure.cast("double")
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))
     rows = df.select(
-        *keys, *[c.alias(n) for n, c in counts.items()], F.when(~finite, value).alias("_special"),
+        *keys, *[c.alias(n) for n, c in (counts | digests).items()], F.when(~finite, value).alias("_special"),
         value.isNotNull().cast("int").alias("_values"), F.when(finite, _cut(value)).alias("_cut"),
     )
     # The row's own figures stand beside its first place only.
-    places = rows.select(*keys, *counts, "_special", "_values", F.posexplode_outer("_cut").alias("_i", "_p"))
+    places = rows.select(*keys, *counts, *digests, "_special", "_values", F.posexplode_outer("_cut").alias("_i", "_p"))
     first = F.coalesce(F.col("_i") == 0, F.lit(True))
     by_place = places.groupBy(*keys, F.col("_p.place").alias("_place")).agg(
         F.sum(F.col("_p.digits").cast("decimal(20,0)")).cast("decimal(38,0)").alias("_digits"),
         *[F.sum(F.when(first, F.col(c))).alias(c) for c in ("_special", "_values", *counts)],
+        *[F.bit_xor(F.when(first, F.col(c))).alias(c) for c in digests],
     )
     found = F.struct(
         F.filter(F.collect_list(F.struct(F.col("_place").alias("place"), F.col("_digits").alias("digits"))), lambda p: p["place"].isNotNull()).alias("places"),
         F.sum("_special").alias("special"),
     ).cast(PARTS)
-    return by_place.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts], F.when(F.sum("_values") > 0, found).alias(name))
+    own = [*[F.sum(c).alias(c) for c in counts], *[F.bit_xor(c).alias(c) for c in digests]]
+    return by_place.groupBy(*keys).agg(*own, F.when(F.sum("_values") > 0, found).alias(name))
 
 
 def added(parts: Column) -> Column:

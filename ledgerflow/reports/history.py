@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ledgerflow.functions.text import composed_name, normalized_name
 from ledgerflow.operators.history import restatement, version_history, withdraw_loads
@@ -95,8 +96,12 @@ def monthly_publish_job(spark: SparkSession, data_dir: str, mark: str = "2024-07
     """Publish the current sales by month as of ``mark``, then as of now, rewriting only the months that changed."""
     root, rows = new_run_dir(spark, "monthly_sales"), load(spark, data_dir, "revenue_records")
     for loaded in (rows.where(F.col("LoadedAt") < F.lit(mark).cast("timestamp")), rows):
-        current = latest_records(loaded).withColumn("sale_month", F.trunc("Date", "month"))
-        manifest = publish_parts(current, root, "sale_month", "Revenue")
+        # Kept on disk, as the rows are needed for the totals and again for the months to write.
+        current = latest_records(loaded).withColumn("sale_month", F.trunc("Date", "month")).persist(StorageLevel.DISK_ONLY)
+        try:
+            manifest = publish_parts(current, root, "sale_month", "Revenue")
+        finally:
+            current.unpersist()
     return manifest.select("sale_month", F.col("rows").alias("sales"), F.col("total").alias("revenue"), "rewritten")
 
 

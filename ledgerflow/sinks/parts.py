@@ -26,10 +26,9 @@ def part_totals(df: DataFrame, part: str, measure: str) -> DataFrame:
     Rows must differ from each other, as those of a table with a key do.
     """
     cells = [c for name in df.columns for c in (F.col(name).isNull(), F.col(name))]
-    counts = {"rows": F.lit(1).cast("bigint")}
-    totals = exact_parts(df, [part], F.col(measure), "_sum", counts).select(part, "rows", rounded("_sum").alias("total"))
-    digests = df.groupBy(F.col(part).alias("_same")).agg(*[F.bit_xor(F.xxhash64(F.lit(i), *cells)).alias(f"digest{i}") for i in (1, 2)])
-    return totals.join(digests, totals[part].eqNullSafe(F.col("_same"))).drop("_same")
+    digests = {f"digest{i}": F.xxhash64(F.lit(i), *cells) for i in (1, 2)}
+    totals = exact_parts(df, [part], F.col(measure), "_sum", {"rows": F.lit(1).cast("bigint")}, digests)
+    return totals.select(part, "rows", rounded("_sum").alias("total"), *digests)
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +70,8 @@ def publish_parts(df: DataFrame, root: str, part: str, measure: str) -> DataFram
         rows = join_checked(df, changed.select(part), part, null_safe=True)
         rows.withColumn("_part", F.col(part)).write.mode("overwrite").partitionBy("_part").parquet(folder)
         written = part_totals(spark.read.schema(df.schema).parquet(folder).select(df.columns), part, measure)
-        if not written.exceptAll(changed).isEmpty() or not changed.exceptAll(written).isEmpty():
+        both = written.withColumn("_side", F.lit(1)).union(changed.withColumn("_side", F.lit(-1)))
+        if not both.groupBy(*changed.columns).agg(F.sum("_side").alias("_surplus")).where("_surplus != 0").isEmpty():
             raise TotalsDifferError(f"rows in {folder!r} differ from those to be published; nothing was committed")
     publish(manifest, f"{root}/manifest")
     return manifest

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import time
+from functools import reduce
+from operator import xor
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.history import restatement, version_history
 from ledgerflow.reports import history
 from ledgerflow.reports.sales import latest_records
-from ledgerflow.sinks.parts import TotalsDifferError, publish_parts, read_published
+from ledgerflow.sinks import parts
+from ledgerflow.sinks.parts import TotalsDifferError, part_totals, publish_parts, read_published
 from ledgerflow.workspace import load
 from tests.conftest import assert_same_rows, duck, rows_of_spark, sf_dir
 
@@ -74,3 +77,37 @@ def test_rows_that_change_while_they_are_written_are_not_committed(spark, tmp_pa
     with pytest.raises(TotalsDifferError):
         publish_parts(spark.range(50).select("id", F.lit("a").alias("part"), now().alias("v")), str(tmp_path), "part", "v")
     assert not list(tmp_path.glob("manifest/commits/*"))
+
+
+def counted(df, seen):
+    """The same rows; each adds 1 to ``seen`` whenever it is computed."""
+    count = F.udf(lambda _: seen.add(1) or True, "boolean").asNondeterministic()
+    return df.where(count(F.lit(1)))
+
+
+def test_rows_are_read_once_for_their_totals_and_once_to_check_what_was_written(spark, tmp_path, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(parts, "part_totals", lambda df, *names: part_totals(counted(df, seen), *names))
+    publish_parts(spark.range(30).selectExpr("id", "id % 3 AS part", "id / 7 AS v"), str(tmp_path), "part", "v")
+    assert seen.value == 60
+
+
+def test_each_publication_finds_the_current_sales_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(history, "latest_records", lambda df: counted(latest_records(df), seen))
+    history.monthly_publish_job(spark, sf_dir()).collect()
+    records = load(spark, sf_dir(), "revenue_records")
+    before = records.where("LoadedAt < timestamp '2024-07-01 00:00:00+00:00'")
+    assert seen.value == latest_records(before).count() + latest_records(records).count()
+
+
+def test_totals_of_odd_parts(spark):
+    """Rows made up for the test: no part, no value, zero, NaN and a row that comes twice."""
+    rows = [(None, 1.5), (None, None), ("zero", 0.0), ("zero", -2.0), ("none", None), ("nan", float("nan")), ("nan", 1.0), ("twice", 0.1), ("twice", 0.1)]
+    df = spark.createDataFrame(rows, "part string, v double").repartition(3)
+    hashes = df.selectExpr("part", *[f"xxhash64({i}, part IS NULL, part, v IS NULL, v) AS h{i}" for i in (1, 2)]).collect()
+    want = {p: [reduce(xor, (h[i] for h in hashes if h.part == p)) for i in (1, 2)] for p, _ in rows}
+    found = part_totals(df, "part", "v").collect()
+    assert {r.part: [r.digest1, r.digest2] for r in found} == want
+    assert {r.part: (r.rows, str(r.total)) for r in found} == {None: (2, "1.5"), "zero": (2, "-2.0"), "none": (1, "None"), "nan": (2, "nan"), "twice": (2, "0.2")}
+    assert part_totals(df.where("false"), "part", "v").isEmpty()
