@@ -67,6 +67,22 @@ def test_share_calendar_null_keys_still_count(spark, ansi):
     }
 
 
+def test_shares_read_the_rows_once_for_each_total_and_once_to_join_them(spark):
+    seen = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda _: seen.add(1) or True, "boolean").asNondeterministic()
+    rows = sales_small(spark)
+    assert len(sales.sales_share_calendar(rows.where(count(F.lit(1)))).collect()) == 5
+    assert seen.value == 3 * 5
+
+
+def test_shares_of_repeated_rows_rows_without_keys_and_no_rows(spark):
+    rows = [("a", "x", 1.0), ("a", "x", 1.0), ("a", None, 2.0), (None, "x", 6.0), (None, None, 9.0), ("b", "y", None)]
+    df = spark.createDataFrame(rows, "Product string, Category string, Revenue double")
+    shares = [("x", "a", 1.0, 25.0, 12.5), ("x", "a", 1.0, 25.0, 12.5), ("y", "b", None, None, None)]
+    assert sorted(map(tuple, sales.sales_share(df).collect()), key=str) == shares
+    assert sales.sales_share(df.where("false")).isEmpty()
+
+
 def test_text_share_keeps_text(spark, ansi):
     out = sales.sales_share(sales_edge(spark))
     assert dict(out.dtypes)["Revenue"] == "string"
